@@ -10,9 +10,15 @@ message and the order facts.
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _REQUOTE = r"""regexp_replace(value, '([{,]\s*)([A-Za-z_][A-Za-z0-9_]*)(\s*:)', '\1"\2"\3', 'g')"""
 
-PRELUDE_SQL = f"""
+
+def prelude(source: str = "notify_log") -> str:
+    """The shared ``WITH`` prelude over the messages of ``source`` (a table name or a parenthesised query)."""
+    return _PRELUDE_TEMPLATE.replace("{source}", source)
+
+
+_PRELUDE_TEMPLATE = f"""
 WITH messages AS (
-  SELECT DISTINCT topic, "partition", "offset", msg_key, value, log_time FROM notify_log
+  SELECT DISTINCT topic, "partition", "offset", msg_key, value, log_time FROM {{source}}
 ),
 docs AS (
   SELECT *, CASE WHEN value IS NULL THEN NULL
@@ -93,6 +99,8 @@ ranking AS (
 )
 """
 
+PRELUDE_SQL = prelude()
+
 PARSE_LOGS_SQL = PRELUDE_SQL + """
 SELECT topic, "partition", "offset", log_time, parse_ok,
        serviceName, bussinessRst, requestId, provinceCode, chargefee, receiveNotifyTime
@@ -212,27 +220,27 @@ LEFT JOIN (SELECT day, CAST(sum(success) AS BIGINT) AS minute_success,
                   CAST(sum(money) AS DECIMAL(38,4)) AS minute_money FROM minutes GROUP BY day) m ON d.day = m.day
 """
 
-SERVE_DAILY_SQL = PRELUDE_SQL + """
+SERVE_DAILY_BODY = """
 SELECT 'hash' AS kind, 'kpi:' || day AS key, 'total' AS field, CAST(total AS DECIMAL(38,4)) AS value FROM daily
 UNION ALL SELECT 'hash', 'kpi:' || day, 'success', CAST(success AS DECIMAL(38,4)) FROM daily
 UNION ALL SELECT 'hash', 'kpi:' || day, 'money', CAST(money AS DECIMAL(38,4)) FROM daily
 UNION ALL SELECT 'hash', 'kpi:' || day, 'times', CAST(latency_ms AS DECIMAL(38,4)) FROM daily
 """
 
-SERVE_HOURLY_SQL = PRELUDE_SQL + """
+SERVE_HOURLY_BODY = """
 SELECT 'hash' AS kind, 'kpi:' || day AS key, 'total-' || hour AS field, CAST(total AS DECIMAL(38,4)) AS value
 FROM hourly
 UNION ALL SELECT 'hash', 'kpi:' || day, 'success-' || hour, CAST(success AS DECIMAL(38,4)) FROM hourly
 """
 
-SERVE_MINUTE_SQL = PRELUDE_SQL + """
+SERVE_MINUTE_BODY = """
 SELECT 'hash' AS kind, 'kpi:' || day || ':m' AS key, 's-' || hour || minute AS field,
        CAST(success AS DECIMAL(38,4)) AS value
 FROM minutes
 UNION ALL SELECT 'hash', 'kpi:' || day || ':m', 'm-' || hour || minute, CAST(money AS DECIMAL(38,4)) FROM minutes
 """
 
-SERVE_PROVINCE_SQL = PRELUDE_SQL + """
+SERVE_PROVINCE_BODY = """
 SELECT 'hash' AS kind, 'kpi:' || day || ':total' AS key, province AS field, CAST(total AS DECIMAL(38,4)) AS value
 FROM named
 UNION ALL SELECT 'hash', 'kpi:' || day || ':success', province, CAST(success AS DECIMAL(38,4)) FROM named
@@ -240,6 +248,16 @@ UNION ALL SELECT 'zset', 'kpi:' || day || ':success:z', province, CAST(success A
 FROM named WHERE province <> 'UNKNOWN'
 """
 
+SERVE_DAILY_SQL = PRELUDE_SQL + SERVE_DAILY_BODY
+SERVE_HOURLY_SQL = PRELUDE_SQL + SERVE_HOURLY_BODY
+SERVE_MINUTE_SQL = PRELUDE_SQL + SERVE_MINUTE_BODY
+SERVE_PROVINCE_SQL = PRELUDE_SQL + SERVE_PROVINCE_BODY
+
+# All store rows of the facts in the prelude: the four layouts together.
+SERVE_ALL_BODY = " UNION ALL ".join(
+    f"SELECT * FROM ({body})" for body in (SERVE_DAILY_BODY, SERVE_HOURLY_BODY, SERVE_MINUTE_BODY, SERVE_PROVINCE_BODY)
+)
+
 REPEATED_REQUEST_IDS_SQL = PRELUDE_SQL + """
 SELECT requestId AS request_id, CAST(count(*) AS BIGINT) AS facts, CAST(sum(success) AS BIGINT) AS successes
 FROM facts GROUP BY requestId HAVING count(*) >= 2
