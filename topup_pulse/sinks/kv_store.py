@@ -8,10 +8,13 @@ of its own partition through one connection.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Iterable
 from functools import partial
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ from topup_pulse.operators.serving import key_day
 
 PIPELINE_SIZE = 1000
 
+# Functions of this module run in Python workers; ship them with the task so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _value_text(value) -> str:
     text = format(value, "f")
