@@ -49,7 +49,7 @@ def ledger_of_group(ledger: DataFrame, group: str) -> DataFrame:
 def resume_from_offsets(messages: DataFrame, ledger: DataFrame, group: str) -> DataFrame:
     """The group's unprocessed messages, one per coordinates."""
     pending = pending_messages(messages, ledger_of_group(ledger, group))
-    return pending.select(*COORDINATES, "value", "log_time").dropDuplicates(list(COORDINATES))
+    return pending.select(*COORDINATES, "value", "log_time").distinct()
 
 
 def advance(stored: DataFrame, consumed_ends: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """From raw messages to order facts, rejects and the accounting of every message.
 
 One parse per message: the JSON text is parsed once (a ``Generate`` over
-``from_json``), every later column is a projection of that struct, and every
-consumer (facts, rejects, accounting) is a filter over one classified DataFrame.
-Copies of a message (same coordinates) are identical, so they are removed after the
-wide ``value`` column has been projected away, which keeps the de-duplication
-shuffle narrow.
+``from_json``), and the typed values every rule needs (success, fee, request and
+notification times) are computed once more in a second ``Generate``.  Generator
+outputs are attributes, so the optimizer cannot push a filter on the outcome below
+them and re-inline the parsing into every condition.  Every consumer (facts,
+rejects, accounting) is a filter over one classified DataFrame.
+
+Copies of a message (same coordinates) are identical in every column, so they are
+removed with ``distinct()`` after the wide ``value`` column has been projected
+away: a hash aggregation over the narrow fact row, with map-side combining.
 """
 
 from __future__ import annotations
@@ -39,7 +43,7 @@ def parse_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
 
 def parse_logs(messages: DataFrame) -> DataFrame:
     """One row per message (distinct coordinates) with ``parse_ok`` and the six text fields."""
-    return parse_messages(messages).dropDuplicates(list(COORDINATES))
+    return parse_messages(messages).distinct()
 
 
 def _is_recharge() -> Column:
@@ -63,12 +67,23 @@ def fee() -> Column:
 
 def request_millis() -> Column:
     """Request time (first 17 characters of ``requestId``) on the wall-clock axis, NULL when not a valid time."""
-    return wallclock_millis(F.substring(F.col("requestId"), 1, 17))
+    return wallclock_millis("substring(requestId, 1, 17)")
 
 
 def notify_millis() -> Column:
     """``receiveNotifyTime`` on the wall-clock axis, NULL unless exactly 17 digits forming a valid time."""
-    return wallclock_millis(F.col("receiveNotifyTime"))
+    return wallclock_millis("receiveNotifyTime")
+
+
+def with_typed_values(parsed: DataFrame) -> DataFrame:
+    """Adds ``ok`` (success), ``fee``, ``request_ms`` and ``notify_ms``, computed once per message."""
+    typed = F.struct(
+        success_flag().alias("ok"),
+        fee().alias("fee"),
+        request_millis().alias("request_ms"),
+        notify_millis().alias("notify_ms"),
+    )
+    return parsed.select("*", F.inline(F.array(typed)))
 
 
 def reject_reason() -> Column:
@@ -78,30 +93,30 @@ def reject_reason() -> Column:
     """
     service = F.col("serviceName")
     request_id = F.col("requestId")
-    ok = success_flag()
+    ok = F.col("ok")
     return (
         F.when(~F.col("parse_ok"), F.lit("malformed_json"))
         .when(service.isNull(), F.lit("missing_service"))
         .when(service != F.lit(RECHARGE_SERVICE), F.lit(None).cast("string"))
         .when(request_id.isNull() | (F.length(request_id) < 12), F.lit("bad_request_id"))
-        .when(ok & request_millis().isNull(), F.lit("bad_request_time"))
-        .when(ok & fee().isNull(), F.lit("bad_fee"))
-        .when(ok & notify_millis().isNull(), F.lit("bad_notify_time"))
+        .when(ok & F.col("request_ms").isNull(), F.lit("bad_request_time"))
+        .when(ok & F.col("fee").isNull(), F.lit("bad_fee"))
+        .when(ok & F.col("notify_ms").isNull(), F.lit("bad_notify_time"))
     )
 
 
 def classify(parsed: DataFrame) -> DataFrame:
-    """Adds ``outcome``: ``fact``, ``other_service`` or the reject reason of each parsed message."""
+    """Adds the typed values and ``outcome``: ``fact``, ``other_service`` or the first reject reason."""
     outcome = F.coalesce(
         reject_reason(), F.when(_is_recharge(), F.lit("fact")).otherwise(F.lit("other_service"))
     )
-    return parsed.withColumn("outcome", outcome)
+    return with_typed_values(parsed).withColumn("outcome", outcome)
 
 
 def fact_columns() -> list[Column]:
     """Time buckets, region code and the four additive measures of a counted recharge."""
     request_id = F.col("requestId")
-    ok = success_flag()
+    ok = F.col("ok")
     return [
         F.substring(request_id, 1, 8).alias("day"),
         F.substring(request_id, 9, 2).alias("hour"),
@@ -109,8 +124,8 @@ def fact_columns() -> list[Column]:
         F.col("provinceCode").alias("province_code"),
         F.lit(1).cast("bigint").alias("total"),
         ok.cast("bigint").alias("success"),
-        F.when(ok, fee()).otherwise(F.lit(0)).cast(MONEY).alias("money"),
-        F.when(ok, notify_millis() - request_millis()).otherwise(F.lit(0)).cast("bigint").alias("latency_ms"),
+        F.when(ok, F.col("fee")).otherwise(F.lit(0)).cast(MONEY).alias("money"),
+        F.when(ok, F.col("notify_ms") - F.col("request_ms")).otherwise(F.lit(0)).cast("bigint").alias("latency_ms"),
     ]
 
 
@@ -120,7 +135,7 @@ def order_facts_of(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ``extra`` names parsed columns to carry along (for example ``requestId`` or ``log_time``).
     """
     facts = classify(parsed).where(F.col("outcome") == F.lit("fact"))
-    return facts.select(*COORDINATES, *extra, *fact_columns()).dropDuplicates(list(COORDINATES))
+    return facts.select(*COORDINATES, *extra, *fact_columns()).distinct()
 
 
 def order_facts(messages: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -132,14 +147,14 @@ def reject_messages(messages: DataFrame) -> DataFrame:
     """Quarantined messages with the first reason that applies and their raw text."""
     classified = classify(parse_messages(messages, keep_value=True))
     rejects = classified.where(F.col("outcome").isin(*REJECT_REASONS))
-    return rejects.select(*COORDINATES, F.col("outcome").alias("reason"), "value").dropDuplicates(list(COORDINATES))
+    return rejects.select(*COORDINATES, F.col("outcome").alias("reason"), "value").distinct()
 
 
 def message_accounting(messages: DataFrame) -> DataFrame:
     """Number of messages per outcome: ``fact``, ``other_service`` or a reject reason."""
     classified = classify(parse_messages(messages)).select(*COORDINATES, "outcome")
     return (
-        classified.dropDuplicates(list(COORDINATES))
+        classified.distinct()
         .groupBy("outcome")
         .agg(F.count(F.lit(1)).alias("messages"))
     )
@@ -175,8 +190,8 @@ def success_flags(parsed: DataFrame) -> DataFrame:
 
 def order_latency(parsed: DataFrame) -> DataFrame:
     """Signed request-to-notification duration in milliseconds of each counted successful recharge."""
-    facts = classify(parsed).where((F.col("outcome") == F.lit("fact")) & success_flag())
-    return facts.select(*COORDINATES, (notify_millis() - request_millis()).alias("latency_ms"))
+    facts = classify(parsed).where((F.col("outcome") == F.lit("fact")) & F.col("ok"))
+    return facts.select(*COORDINATES, (F.col("notify_ms") - F.col("request_ms")).alias("latency_ms"))
 
 
 def order_measures(facts: DataFrame) -> DataFrame:

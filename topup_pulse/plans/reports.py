@@ -23,7 +23,8 @@ from topup_pulse.sources.messages import read_messages
 
 
 def _one_per_message(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(list(COORDINATES))
+    """Copies of a message are equal in every column, so ``distinct()`` keeps one row per coordinates."""
+    return df.distinct()
 
 
 def _facts(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -41,3 +41,14 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged (Spark picks the join)."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` round-robin over the cluster's default parallelism when its input has fewer partitions.
+
+    Parsing is the costly step of every job.  A large input already has many splits
+    and is returned unchanged; a small one (a single Parquet row group, a small
+    micro-batch) would otherwise be parsed by one task while the other cores idle.
+    """
+    wanted = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df

@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topup_pulse.config import COORDINATES
+from topup_pulse.session import spread
 from topup_pulse.sources.tables import MESSAGE_SCHEMA, read_table
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All deliveries of the topic as landed in ``notify_log``, copies included."""
-    return read_table(spark, tables_dir, "notify_log")
+    """All deliveries of the topic as landed in ``notify_log``, copies included, spread over the cores."""
+    return spread(read_table(spark, tables_dir, "notify_log"))
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: copies of the same coordinates are equal in every column, so any copy serves."""
-    return messages.dropDuplicates(list(COORDINATES))
+    """One row per message: copies of the same coordinates are equal in every column, so ``distinct()`` keeps one."""
+    return messages.distinct()
 
 
 def read_message_stream(

@@ -63,7 +63,7 @@ class BatchStore:
         The offset range per partition is collected to the driver: it has one row per
         topic partition of the batch, like the offset ranges a Kafka consumer holds.
         """
-        unique = rows.dropDuplicates(list(COORDINATES))
+        unique = rows.distinct()
         ranges = unique.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
         if not ranges:
             return unique

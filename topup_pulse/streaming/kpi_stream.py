@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from topup_pulse.config import BATCH_INTERVAL_SECONDS, GRAIN
 from topup_pulse.operators import kpis, offsets
 from topup_pulse.operators.parsing import order_facts
+from topup_pulse.session import spread
 from topup_pulse.streaming.batch_store import BatchStore
 
 DELTA_SCHEMA = T.StructType(
@@ -58,6 +59,7 @@ class KpiDeltas:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        batch = spread(batch)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             facts = self.new_facts(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
