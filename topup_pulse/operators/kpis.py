@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topup_pulse.config import GRAIN, TOP_N, UNKNOWN_PROVINCE
-from topup_pulse.session import small_side
+from topup_pulse.session import materialize, small_side
 
 TOTAL_MONEY = T.DecimalType(38, 4)
 
@@ -138,10 +138,15 @@ def hourly_overview(hourly: DataFrame) -> DataFrame:
 
 
 def province_overview(named: DataFrame, n: int = TOP_N) -> DataFrame:
-    """Per day and region: orders, successes, success rate, leaderboard rank (NULL for UNKNOWN), top-n flag."""
-    ranks = province_ranking(named).select("day", "province", "rank")
-    joined = named.join(ranks, ["day", "province"], "left")
-    return joined.select(
+    """Per day and region: orders, successes, success rate, leaderboard rank (NULL for UNKNOWN), top-n flag.
+
+    UNKNOWN gets its own window partition, so the known regions are ranked in the same
+    pass without joining the totals back to their ranks.
+    """
+    known = F.col("province") != F.lit(UNKNOWN_PROVINCE)
+    board = Window.partitionBy("day", known).orderBy(F.col("success").desc(), F.col("province").desc())
+    ranked = named.withColumn("rank", F.when(known, F.row_number().over(board)))
+    return ranked.select(
         "day",
         "province",
         "total",
@@ -155,10 +160,10 @@ def province_overview(named: DataFrame, n: int = TOP_N) -> DataFrame:
 def kpi_consistency(facts: DataFrame, provinces: DataFrame) -> DataFrame:
     """Per day: daily totals next to the sums of the hourly, minute and regional KPIs, and whether they agree.
 
-    All four branches read the same grain sums, so Spark computes the grain once and
-    reuses its exchange; the per-day joins are over one row per day.
+    The grain sums are materialized once and read by all four branches; the per-day
+    joins are over one row per day.
     """
-    grain = kpi_grain(facts)
+    grain = materialize(kpi_grain(facts))
     daily = daily_kpis(grain).select("day", "total", "success", "money")
     hours = hourly_kpis(grain).groupBy("day").agg(F.sum("total").cast("bigint").alias("hour_total"))
     minutes = minute_kpis(grain).groupBy("day").agg(

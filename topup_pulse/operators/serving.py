@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from topup_pulse.config import DEFAULT_PREFIX, UNKNOWN_PROVINCE
 from topup_pulse.functions.numbers import decimal_from_text
 from topup_pulse.operators import kpis
+from topup_pulse.session import materialize
 
 STORE_VALUE = T.DecimalType(38, 4)
 STORE_COLUMNS = ("kind", "key", "field", "value")
@@ -93,10 +94,10 @@ def serve_province(named: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 def serve_kpis(facts: DataFrame, provinces: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every store row of the facts: daily, hourly, minute and regional layouts together.
 
-    The facts are first summed to the finest grain; the four layouts read those sums,
-    so the raw facts are shuffled once.
+    The facts are first summed to the finest grain and materialized; the four layouts
+    read those sums, so the topic is parsed and the facts shuffled once.
     """
-    grain = kpis.kpi_grain(facts)
+    grain = materialize(kpis.kpi_grain(facts))
     return (
         serve_daily(kpis.daily_kpis(grain), prefix)
         .unionByName(serve_hourly(kpis.hourly_kpis(grain), prefix))

@@ -52,3 +52,14 @@ def spread(df: DataFrame) -> DataFrame:
     """
     wanted = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the checkpoint folder, for a small result read by several branches.
+
+    Used for KPI sums at the finest grain (bounded by days x minutes x regions), so a
+    report that needs them four times parses the topic once.  The reliable checkpoint
+    lives in the shared ``spark.checkpoint.dir`` and survives executor loss.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -6,6 +6,10 @@ Layout under ``root``::
     <name>/batch_id=N/   any payload of batch N (per-batch sums, rows, offsets)
     commits/batch_id=N/  marker written last; readers use committed batches only
 
+The ids of committed batches are loaded once when the stream starts and kept on the
+driver (one number per batch), so readers prune ``batch_id`` partitions at planning
+time instead of joining with the commit table.
+
 A batch may meet copies of messages that an earlier batch already counted (the same
 coordinates delivered again).  Before writing, the batch's rows are anti-joined with
 the coordinates stored by earlier committed batches, restricted to the offset range
@@ -23,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topup_pulse.config import COORDINATES
-from topup_pulse.session import small_side
 
 SEEN_SCHEMA = T.StructType(
     [
@@ -41,14 +44,17 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.committed: set[int] = set()
 
     def path(self, name: str, batch_id: int | None = None) -> str:
         base = f"{self.root}/{name}"
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
-    def committed_ids(self) -> DataFrame:
-        """Ids of committed batches (one row per batch)."""
-        return self.spark.read.schema(with_batch_id(COMMIT_SCHEMA)).parquet(self.path("commits")).select("batch_id")
+    def load_committed(self) -> set[int]:
+        """Read the ids of committed batches (one row per batch) into ``committed``."""
+        ids = self.spark.read.schema(with_batch_id(COMMIT_SCHEMA)).parquet(self.path("commits")).select("batch_id")
+        self.committed = {int(r.batch_id) for r in ids.collect()}
+        return self.committed
 
     def initialise(self, payloads: dict[str, T.StructType] | None = None) -> None:
         """Create the empty tables (``seen``, ``commits`` and each payload) so the first batch can read them."""
@@ -56,6 +62,7 @@ class BatchStore:
         for name, schema in tables.items():
             empty = self.spark.createDataFrame([], with_batch_id(schema))
             empty.write.mode("ignore").partitionBy("batch_id").parquet(self.path(name))
+        self.load_committed()
 
     def fresh(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """``rows`` without copies: one per coordinates, and none counted by an earlier committed batch.
@@ -64,6 +71,9 @@ class BatchStore:
         topic partition of the batch, like the offset ranges a Kafka consumer holds.
         """
         unique = rows.distinct()
+        earlier_batches = sorted(i for i in self.committed if i < batch_id)
+        if not earlier_batches:
+            return unique
         ranges = unique.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
         if not ranges:
             return unique
@@ -77,8 +87,7 @@ class BatchStore:
         earlier = (
             self.spark.read.schema(with_batch_id(SEEN_SCHEMA))
             .parquet(self.path("seen"))
-            .where((F.col("batch_id") < F.lit(batch_id)) & overlap)
-            .join(small_side(self.committed_ids()), "batch_id", "left_semi")
+            .where(F.col("batch_id").isin(earlier_batches) & overlap)
             .select(*COORDINATES)
         )
         return unique.join(earlier, list(COORDINATES), "left_anti")
@@ -89,14 +98,16 @@ class BatchStore:
     def write_seen(self, rows: DataFrame, batch_id: int) -> None:
         self.write("seen", rows.select(*COORDINATES), batch_id)
 
-    def commit(self, batch_id: int, rows: int) -> None:
-        marker = self.spark.createDataFrame([(int(rows),)], "rows long")
+    def commit(self, batch_id: int, rows: int = 0) -> None:
+        """Mark batch ``batch_id`` complete; written after all its outputs."""
+        marker = self.spark.createDataFrame([(int(rows),)], COMMIT_SCHEMA)
         marker.write.mode("overwrite").parquet(self.path("commits", batch_id))
+        self.committed.add(int(batch_id))
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Payload ``name`` of all committed batches, with its ``batch_id``."""
         data = self.spark.read.schema(with_batch_id(schema)).parquet(self.path(name))
-        return data.join(small_side(self.committed_ids()), "batch_id", "left_semi")
+        return data.where(F.col("batch_id").isin(sorted(self.committed)))
 
 
 def with_batch_id(schema: T.StructType) -> T.StructType:

@@ -68,7 +68,7 @@ class KpiDeltas:
                 self.store.write_seen(facts, batch_id)
                 self.after_deltas(batch, facts, batch_id)
                 self.store.write("ranges", offsets.offset_ranges(batch), batch_id)
-                self.store.commit(batch_id, facts.count())
+                self.store.commit(batch_id)
             finally:
                 facts.unpersist()
         finally:

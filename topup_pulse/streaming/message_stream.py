@@ -29,7 +29,7 @@ class MessageCopies:
         try:
             self.store.write("messages", rows, batch_id)
             self.store.write_seen(rows, batch_id)
-            self.store.commit(batch_id, rows.count())
+            self.store.commit(batch_id)
         finally:
             rows.unpersist()
 
