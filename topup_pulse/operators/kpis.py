@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topup_pulse.config import GRAIN, TOP_N, UNKNOWN_PROVINCE
-from topup_pulse.session import materialize, small_side
+from topup_pulse.session import materialize
 
 TOTAL_MONEY = T.DecimalType(38, 4)
 
@@ -64,15 +64,22 @@ def province_kpis(facts: DataFrame) -> DataFrame:
     return facts.groupBy("day", "province_code").agg(_sum_long("total"), _sum_long("success"))
 
 
-def province_names(facts: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Orders and successes per day and region name; missing or unknown codes fold into ``UNKNOWN``.
+def with_province(sums: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Adds ``province``: the dimension's name for the exact code, or ``UNKNOWN``.
 
-    The dimension is broadcast only when its size is proven small.
+    Applied to aggregated rows, so the lookup joins at most one row per day, code and
+    finer bucket.  The dimension is joined without a hint: Spark broadcasts it when
+    its size statistics are under ``spark.sql.autoBroadcastJoinThreshold`` (or when
+    adaptive execution measures it small) and uses a sort-merge join otherwise.
     """
-    by_code = province_kpis(facts)
-    labelled = by_code.join(small_side(provinces.select("province_code", "province")), "province_code", "left")
+    labelled = sums.join(provinces.select("province_code", "province"), "province_code", "left")
+    return labelled.withColumn("province", F.coalesce(F.col("province"), F.lit(UNKNOWN_PROVINCE)))
+
+
+def province_names(facts: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Orders and successes per day and region name; missing or unknown codes fold into ``UNKNOWN``."""
     return (
-        labelled.withColumn("province", F.coalesce(F.col("province"), F.lit(UNKNOWN_PROVINCE)))
+        with_province(province_kpis(facts), provinces)
         .groupBy("day", "province")
         .agg(_sum_long("total"), _sum_long("success"))
     )

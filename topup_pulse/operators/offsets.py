@@ -1,7 +1,8 @@
 """Consumer offsets: what a group has not processed yet, what it consumed, and what to commit.
 
 Ledgers hold one row per consumer group and topic partition, so they are bounded by
-the partition count, not by the data; they are broadcast behind a row-count check.
+the partition count, not by the data; joins with them carry no hint and Spark
+broadcasts them by their size statistics (sort-merge join above the threshold).
 Per-partition extremes are plain aggregations with map-side combining, so a hot
 partition costs one partial row per task.
 """
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topup_pulse.config import COORDINATES
-from topup_pulse.session import small_side
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def pending_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``stored`` has ``(topic, partition, next_offset)`` for one consumer group.
     """
-    ledger = small_side(stored.select("topic", "partition", "next_offset"))
+    ledger = stored.select("topic", "partition", "next_offset")
     joined = messages.join(ledger, ["topic", "partition"], "left")
     keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     return joined.where(keep).drop("next_offset")
@@ -89,14 +89,14 @@ def consumer_lag(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     committed = ledger.select("group_id", "topic", "partition", F.col("until_offset").alias("committed_offset"))
     counted = (
-        offsets.join(small_side(committed), ["topic", "partition"])
+        offsets.join(committed, ["topic", "partition"])
         .where(F.col("offset") >= F.col("committed_offset"))
         .groupBy("group_id", "topic", "partition")
         .agg(F.count(F.lit(1)).alias("pending"))
     )
     # One output row per (group, partition with messages): both sides are bounded
     # metadata (consumer groups and topic partitions), never message rows.
-    groups = small_side(ledger.select("group_id").distinct())
+    groups = ledger.select("group_id").distinct()
     grid = per_partition.crossJoin(groups)
     result = grid.join(committed, ["group_id", "topic", "partition"], "left").join(
         counted, ["group_id", "topic", "partition"], "left"

@@ -129,6 +129,25 @@ def fact_columns() -> list[Column]:
     ]
 
 
+def outcomes(messages: DataFrame) -> DataFrame:
+    """Every delivery's coordinates and outcome, with the fact columns filled for facts only.
+
+    A narrow row per delivery (no message text): one pass over a batch yields both
+    its facts and its consumed offsets.
+    """
+    classified = classify(parse_messages(messages))
+    is_fact = F.col("outcome") == F.lit("fact")
+    facts = [F.when(is_fact, c) for c in fact_columns()]
+    names = ["day", "hour", "minute", "province_code", "total", "success", "money", "latency_ms"]
+    return classified.select(*COORDINATES, "outcome", *[c.alias(n) for c, n in zip(facts, names)])
+
+
+def facts_of_outcomes(classified: DataFrame) -> DataFrame:
+    """The order facts among :func:`outcomes` rows."""
+    facts = classified.where(F.col("outcome") == F.lit("fact")).drop("outcome")
+    return facts.select(*COORDINATES, *[c for c in facts.columns if c not in COORDINATES])
+
+
 def order_facts_of(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Order facts of parsed deliveries, one per message: coordinates, buckets, region and measures.
 

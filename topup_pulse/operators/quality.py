@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from topup_pulse.config import COORDINATES
 from topup_pulse.functions.times import local_day
-from topup_pulse.session import small_side
 
 # percentile_approx accuracy: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 10_000
@@ -38,7 +37,7 @@ def unknown_province_orders(facts: DataFrame, provinces: DataFrame) -> DataFrame
     by_code = facts.groupBy("day", "province_code").agg(
         F.sum("total").cast("bigint").alias("total"), F.sum("success").cast("bigint").alias("success")
     )
-    known = small_side(provinces.select("province_code").distinct())
+    known = provinces.select("province_code").distinct()
     return by_code.join(known, "province_code", "left_anti").select("day", "province_code", "total", "success")
 
 

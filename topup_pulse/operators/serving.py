@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from topup_pulse.config import DEFAULT_PREFIX, UNKNOWN_PROVINCE
 from topup_pulse.functions.numbers import decimal_from_text
 from topup_pulse.operators import kpis
-from topup_pulse.session import materialize
 
 STORE_VALUE = T.DecimalType(38, 4)
 STORE_COLUMNS = ("kind", "key", "field", "value")
@@ -91,19 +90,54 @@ def serve_province(named: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     return rows.where(F.col("kind").isNotNull())
 
 
+# grouping_id() of each level over (day, hour, minute, province): a set bit marks a
+# column that is summed over rather than grouped by.
+_DAY, _HOUR, _MINUTE, _REGION = 0b0111, 0b0011, 0b0001, 0b0110
+
+
 def serve_kpis(facts: DataFrame, provinces: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Every store row of the facts: daily, hourly, minute and regional layouts together.
 
-    The facts are first summed to the finest grain and materialized; the four layouts
-    read those sums, so the topic is parsed and the facts shuffled once.
+    The facts are summed to the finest grain and labelled with region names; one
+    grouping-sets aggregation then yields the day, hour, minute and region levels
+    in a single shuffle, and one projection lays each level out as store rows.
     """
-    grain = materialize(kpis.kpi_grain(facts))
-    return (
-        serve_daily(kpis.daily_kpis(grain), prefix)
-        .unionByName(serve_hourly(kpis.hourly_kpis(grain), prefix))
-        .unionByName(serve_minute(kpis.minute_kpis(grain), prefix))
-        .unionByName(serve_province(kpis.province_names(grain, provinces), prefix))
+    labelled = kpis.with_province(kpis.kpi_grain(facts), provinces)
+    levels = labelled.groupingSets(
+        [["day"], ["day", "hour"], ["day", "hour", "minute"], ["day", "province"]],
+        "day",
+        "hour",
+        "minute",
+        "province",
+    ).agg(
+        F.sum("total").alias("total"),
+        F.sum("success").alias("success"),
+        F.sum("money").alias("money"),
+        F.sum("latency_ms").alias("latency_ms"),
+        F.grouping_id().alias("level"),
     )
+    level = F.col("level")
+    day_key, minute_key = _day_key(prefix), _day_key(prefix, "m")
+    hhmm = F.concat(F.col("hour"), F.col("minute"))
+    known = F.col("province") != F.lit(UNKNOWN_PROVINCE)
+
+    def at(when: Column, kind: str, key: Column, field: Column, value: str) -> Column:
+        return F.when(when, _entry(kind, key, field, F.col(value)))
+
+    entries = [
+        at(level == _DAY, "hash", day_key, F.lit("total"), "total"),
+        at(level == _DAY, "hash", day_key, F.lit("success"), "success"),
+        at(level == _DAY, "hash", day_key, F.lit("money"), "money"),
+        at(level == _DAY, "hash", day_key, F.lit("times"), "latency_ms"),
+        at(level == _HOUR, "hash", day_key, F.concat(F.lit("total-"), F.col("hour")), "total"),
+        at(level == _HOUR, "hash", day_key, F.concat(F.lit("success-"), F.col("hour")), "success"),
+        at(level == _MINUTE, "hash", minute_key, F.concat(F.lit("s-"), hhmm), "success"),
+        at(level == _MINUTE, "hash", minute_key, F.concat(F.lit("m-"), hhmm), "money"),
+        at(level == _REGION, "hash", _day_key(prefix, "total"), F.col("province"), "total"),
+        at(level == _REGION, "hash", _day_key(prefix, "success"), F.col("province"), "success"),
+        at((level == _REGION) & known, "zset", _day_key(prefix, "success", "z"), F.col("province"), "success"),
+    ]
+    return levels.select(F.inline(F.array(*entries))).where(F.col("kind").isNotNull())
 
 
 def key_day(prefix: str = DEFAULT_PREFIX) -> Column:

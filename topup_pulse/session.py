@@ -1,4 +1,4 @@
-"""Session-level helpers: shared scratch space and size-checked broadcast."""
+"""Session-level helpers: shared checkpoint space, scan spreading and materialized small results."""
 
 from __future__ import annotations
 
@@ -6,12 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension and ledger sides are broadcast only below this many rows; above it the
-# join falls back to a shuffled join chosen by Spark.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; set to a fresh local folder only when unset.
@@ -33,16 +27,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/topup-pulse/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` rows to decide."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when its row count is proven small, else ``df`` unchanged (Spark picks the join)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
 def spread(df: DataFrame) -> DataFrame:
     """``df`` round-robin over the cluster's default parallelism when its input has fewer partitions.
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,17 +52,16 @@ class BatchStore:
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
     def load_committed(self) -> set[int]:
-        """Read the ids of committed batches (one row per batch) into ``committed``."""
-        ids = self.spark.read.schema(with_batch_id(COMMIT_SCHEMA)).parquet(self.path("commits")).select("batch_id")
-        self.committed = {int(r.batch_id) for r in ids.collect()}
+        """Read the ids of committed batches (one row per batch) into ``committed``; none before the first commit."""
+        try:
+            ids = self.spark.read.schema(with_batch_id(COMMIT_SCHEMA)).parquet(self.path("commits")).select("batch_id")
+            self.committed = {int(r.batch_id) for r in ids.collect()}
+        except AnalysisException:
+            self.committed = set()
         return self.committed
 
-    def initialise(self, payloads: dict[str, T.StructType] | None = None) -> None:
-        """Create the empty tables (``seen``, ``commits`` and each payload) so the first batch can read them."""
-        tables = {"seen": SEEN_SCHEMA, "commits": COMMIT_SCHEMA, **(payloads or {})}
-        for name, schema in tables.items():
-            empty = self.spark.createDataFrame([], with_batch_id(schema))
-            empty.write.mode("ignore").partitionBy("batch_id").parquet(self.path(name))
+    def initialise(self) -> None:
+        """Load the committed batches of an earlier run of the same stream, if any."""
         self.load_committed()
 
     def fresh(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -106,7 +106,10 @@ class BatchStore:
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Payload ``name`` of all committed batches, with its ``batch_id``."""
-        data = self.spark.read.schema(with_batch_id(schema)).parquet(self.path(name))
+        full = with_batch_id(schema)
+        if not self.committed:
+            return self.spark.createDataFrame([], full)
+        data = self.spark.read.schema(full).parquet(self.path(name))
         return data.where(F.col("batch_id").isin(sorted(self.committed)))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from topup_pulse.config import BATCH_INTERVAL_SECONDS, GRAIN
 from topup_pulse.operators import kpis, offsets
-from topup_pulse.operators.parsing import order_facts
+from topup_pulse.operators.parsing import facts_of_outcomes, outcomes
 from topup_pulse.session import spread
 from topup_pulse.streaming.batch_store import BatchStore
 
@@ -50,32 +50,32 @@ class KpiDeltas:
     store: BatchStore
 
     def prepare(self) -> None:
-        self.store.initialise({"deltas": DELTA_SCHEMA, "ranges": RANGE_SCHEMA})
-
-    def new_facts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Order facts of the batch not counted before (parsed once, copies removed)."""
-        return self.store.fresh(order_facts(batch), batch_id)
+        self.store.initialise()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = spread(batch)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Parse once and keep only the narrow outcome rows: they give both the facts and
+        # the consumed offsets, without holding message text in memory.
+        classified = outcomes(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            facts = self.new_facts(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+            if classified.isEmpty():
+                return
+            facts = self.store.fresh(facts_of_outcomes(classified), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 self.store.write("deltas", kpis.kpi_grain(facts), batch_id)
                 self.store.write_seen(facts, batch_id)
-                self.after_deltas(batch, facts, batch_id)
-                self.store.write("ranges", offsets.offset_ranges(batch), batch_id)
+                self.after_deltas(classified, facts, batch_id)
+                self.store.write("ranges", offsets.offset_ranges(classified), batch_id)
                 self.store.commit(batch_id)
             finally:
                 facts.unpersist()
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     def after_deltas(self, batch: DataFrame, facts: DataFrame, batch_id: int) -> None:
-        """Hook for jobs that deliver each batch further (runs before the batch is committed)."""
+        """Hook for jobs that deliver each batch further (runs before the batch is committed).
+
+        ``batch`` has the coordinates and outcome of every delivery in the batch.
+        """
 
     def deltas(self) -> DataFrame:
         return self.store.read("deltas", DELTA_SCHEMA).drop("batch_id")

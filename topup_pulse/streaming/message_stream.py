@@ -19,7 +19,7 @@ class MessageCopies:
     store: BatchStore
 
     def prepare(self) -> None:
-        self.store.initialise({"messages": MESSAGE_SCHEMA})
+        self.store.initialise()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
