@@ -13,6 +13,7 @@ from topup_pulse.operators import offsets
 from topup_pulse.operators.ingest import ingest_rows
 from topup_pulse.plans import jobs
 from topup_pulse.sinks.kv_store import write_key_value
+from topup_pulse.sinks.landing import land_messages
 from topup_pulse.sinks.transactional import SQLITE_SCHEMA, copy_with_offsets
 from topup_pulse.sources.dimensions import read_kpi_store, read_offset_ledger, read_province_dim
 from topup_pulse.sources.messages import read_messages
@@ -141,3 +142,19 @@ def test_second_merge_changes_nothing(spark, odd):
     assert rows_of_spark(ledger_again) == rows_of_spark(ledger)
     pending = offsets.pending_messages(messages, offsets.ledger_of_group(ledger, "kpi-backfill"))
     assert pending.count() == 0
+
+
+def test_landing_twice_gives_the_same_rows(spark, odd):
+    path = os.path.join(tempfile.mkdtemp(prefix="landing-test-"), "landed")
+    messages = read_messages(spark, odd)
+    land_messages(messages, path)
+    first = rows_of_spark(spark.read.parquet(path))
+    land_messages(messages, path)
+    again = spark.read.parquet(path)
+    assert rows_of_spark(again) == first
+    assert again.count() == messages.select("topic", "partition", "offset").distinct().count()
+
+
+def test_landing_checks_the_schema(spark):
+    with pytest.raises(ValueError):
+        land_messages(spark.createDataFrame([("x",)], "value string"), tempfile.mkdtemp(prefix="landing-test-"))

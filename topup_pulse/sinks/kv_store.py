@@ -16,7 +16,6 @@ from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from topup_pulse.config import DEFAULT_PREFIX
 from topup_pulse.operators.serving import key_day
@@ -82,9 +81,3 @@ def write_store_image(rows: DataFrame, path: str, prefix: str = DEFAULT_PREFIX)
         .parquet(path)
     )
 
-
-def as_store_table(rows: DataFrame) -> DataFrame:
-    """Store rows in the key-value table layout ``(redis_key, kind, field, value)`` with values as text."""
-    return rows.select(
-        F.col("key").alias("redis_key"), "kind", "field", F.col("value").cast("string").alias("value")
-    )

@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topup_pulse.config import COORDINATES
 from topup_pulse.session import spread
 from topup_pulse.sources.tables import MESSAGE_SCHEMA, read_table
 
