@@ -21,11 +21,6 @@ def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "notify_log"))
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message: copies of the same coordinates are equal in every column, so ``distinct()`` keeps one."""
-    return messages.distinct()
-
-
 def read_message_stream(
     spark: SparkSession,
     path: str,
