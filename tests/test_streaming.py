@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from topup_pulse.operators import kpis, parsing
+from topup_pulse.plans import jobs_sql
+from topup_pulse.plans.streams import start_monitor
+from topup_pulse.sources.dimensions import read_kpi_store, read_offset_ledger, read_province_dim
 from topup_pulse.sources.messages import read_message_stream
 from topup_pulse.streaming import kpi_stream
 from topup_pulse.streaming.batch_store import BatchStore
-from compare import rows_of_spark
+from compare import duckdb_over, rows_of_duckdb, rows_of_spark
 from messages import GOLDEN, messages_df
 
 
@@ -36,9 +39,9 @@ def work():
     return tempfile.mkdtemp(prefix="stream-test-")
 
 
-def _stream_totals(spark, folder, work):
+def _stream_totals(spark, folder, work, compact_every=kpi_stream.COMPACT_EVERY):
     stream = read_message_stream(spark, folder, max_files_per_trigger=1)
-    sink = kpi_stream.KpiDeltas(BatchStore(spark, f"{work}/store"))
+    sink = kpi_stream.KpiDeltas(BatchStore(spark, f"{work}/store"), compact_every)
     kpi_stream.run_to_end(stream, sink, f"{work}/checkpoint")
     return sink
 
@@ -105,3 +108,48 @@ def test_restart_resumes_without_loss_or_repeat(spark, sf0001, work):
     assert len(sink.store.committed) == 2
     expected = kpis.daily_kpis(parsing.order_facts(messages))
     assert rows_of_spark(kpi_stream.running_totals(sink.deltas())) == rows_of_spark(expected)
+
+
+def test_compacted_store_gives_the_same_totals(spark, odd, work):
+    messages = spark.read.parquet(f"{odd}/notify_log.parquet")
+    source = f"{work}/source"
+    os.makedirs(source)
+    _write_split(spark, messages, source, 5)
+    files = sorted(os.listdir(source))
+    hidden = f"{work}/later"
+    os.makedirs(hidden)
+    os.rename(f"{source}/{files[4]}", f"{hidden}/{files[4]}")
+    first = _stream_totals(spark, source, work, compact_every=2)
+    assert first.store.chunks == [1, 3]
+    os.rename(f"{hidden}/{files[4]}", f"{source}/{files[4]}")
+    sink = _stream_totals(spark, source, work, compact_every=2)
+    assert sink.store.chunks == [1, 3] and sink.store.uncompacted() == [4]
+    expected = kpis.kpi_grain(parsing.order_facts(messages))
+    assert rows_of_spark(kpi_stream.grain_totals(sink.deltas())) == rows_of_spark(expected)
+    # Copies of already compacted messages delivered again are still recognised.
+    sink(messages.limit(200), 5)
+    assert rows_of_spark(kpi_stream.grain_totals(sink.deltas())) == rows_of_spark(expected)
+
+
+def test_monitor_over_many_batches_with_compaction_matches_sql(spark, odd, work):
+    messages = spark.read.parquet(f"{odd}/notify_log.parquet")
+    source = f"{work}/source"
+    os.makedirs(source)
+    _write_split(spark, messages, source, 5)
+    query, sink = start_monitor(
+        spark,
+        read_message_stream(spark, source, max_files_per_trigger=1),
+        read_offset_ledger(spark, odd),
+        read_kpi_store(spark, odd),
+        read_province_dim(spark, odd),
+        f"{work}/monitor",
+        trigger={"availableNow": True},
+        compact_every=2,
+    )
+    query.awaitTermination()
+    assert sink.store.chunks == [1, 3]
+    want = rows_of_duckdb(duckdb_over(odd), jobs_sql.KPI_MONITOR_STREAM_SQL)
+    assert rows_of_spark(sink.final_store()) == want
+    image = spark.read.parquet(sink.store.path("image")).select("kind", "key", "field", "value")
+    assert rows_of_spark(image) == rows_of_spark(
+        sink.final_store().join(image.select("key").distinct(), "key", "left_semi").select("kind", "key", "field", "value"))

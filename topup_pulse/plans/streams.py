@@ -59,6 +59,7 @@ def start_monitor(
     prefix: str = DEFAULT_PREFIX,
     client_factory=None,
     trigger: dict | None = None,
+    compact_every: int = kpi_stream.COMPACT_EVERY,
 ):
     """Start the monitor stream and return ``(query, sink)``.
 
@@ -70,6 +71,7 @@ def start_monitor(
     stored_rows(store).write.mode("overwrite").parquet(base_path)
     sink = KpiMonitor(
         BatchStore(spark, f"{root}/store"),
+        compact_every,
         provinces=provinces,
         start_offsets=start_offsets,
         base_path=base_path,

@@ -2,13 +2,21 @@
 
 Layout under ``root``::
 
-    seen/batch_id=N/     coordinates first counted by batch N
-    <name>/batch_id=N/   any payload of batch N (per-batch sums, rows, offsets)
-    commits/batch_id=N/  marker written last; readers use committed batches only
-
-The ids of committed batches are loaded once when the stream starts and kept on the
-driver (one number per batch), so readers prune ``batch_id`` partitions at planning
-time instead of joining with the commit table.
+    seen/batch_id=N/        coordinates first counted by batch N
+    <name>/batch_id=N/      any payload of batch N (per-batch sums, rows, offsets)
+    commits/batch_id=N/     marker written last; readers use committed batches only
+    <name>_chunks/chunk=K/  compacted payload of the committed batches up to K
+    compactions/chunk=K/    marker of a complete compaction up to batch K
+
+The ids of committed batches and of complete compactions are loaded once when the
+stream starts and kept on the driver, so readers open exactly the folders they need
+by path, never listing or joining the whole history.
+
+Compaction folds the batches since the previous compaction into one chunk per
+payload (sums are summed again, coordinates are clustered by partition and sorted by
+offset).  A two-second trigger makes 43,200 batches a day; compacting every few
+hundred batches keeps the number of folders a reader opens small.  A compaction that
+stops before its marker is ignored and redone, so it is idempotent like the batches.
 
 A batch may meet copies of messages that an earlier batch already counted (the same
 coordinates delivered again).  Before writing, the batch's rows are anti-joined with
@@ -20,6 +28,7 @@ what N itself wrote before and overwrites it, so a retry never counts twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -37,6 +46,7 @@ SEEN_SCHEMA = T.StructType(
     ]
 )
 COMMIT_SCHEMA = T.StructType([T.StructField("rows", T.LongType())])
+CHUNK_SCHEMA = T.StructType([T.StructField("first_batch", T.LongType())])
 
 
 class BatchStore:
@@ -46,6 +56,7 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.committed: set[int] = set()
+        self.chunks: list[int] = []
 
     def path(self, name: str, batch_id: int | None = None) -> str:
         base = f"{self.root}/{name}"
@@ -60,9 +71,38 @@ class BatchStore:
             self.committed = set()
         return self.committed
 
+    def load_chunks(self) -> list[int]:
+        """Read the last batch ids of complete compactions into ``chunks``."""
+        try:
+            marks = self.spark.read.schema(with_chunk(CHUNK_SCHEMA)).parquet(self.path("compactions")).select("chunk")
+            self.chunks = sorted(int(r.chunk) for r in marks.collect())
+        except AnalysisException:
+            self.chunks = []
+        return self.chunks
+
     def initialise(self) -> None:
-        """Load the committed batches of an earlier run of the same stream, if any."""
+        """Load the committed batches and compactions of an earlier run of the same stream, if any."""
         self.load_committed()
+        self.load_chunks()
+
+    @property
+    def compacted_upto(self) -> int:
+        return self.chunks[-1] if self.chunks else -1
+
+    def uncompacted(self, below: int | None = None) -> list[int]:
+        """Committed batches after the last compaction (and below ``below``)."""
+        return sorted(i for i in self.committed if i > self.compacted_upto and (below is None or i < below))
+
+    def _batches(self, name: str, schema: T.StructType, ids: list[int]) -> DataFrame:
+        if not ids:
+            return self.spark.createDataFrame([], with_batch_id(schema))
+        paths = [self.path(name, i) for i in ids]
+        return self.spark.read.schema(with_batch_id(schema)).option("basePath", self.path(name)).parquet(*paths)
+
+    def _chunks(self, name: str, schema: T.StructType) -> DataFrame:
+        paths = [f"{self.path(name)}_chunks/chunk={k}" for k in self.chunks]
+        chunked = self.spark.read.schema(with_chunk(schema)).option("basePath", f"{self.path(name)}_chunks")
+        return chunked.parquet(*paths).withColumnRenamed("chunk", "batch_id")
 
     def fresh(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """``rows`` without copies: one per coordinates, and none counted by an earlier committed batch.
@@ -84,12 +124,10 @@ class BatchStore:
             ranges,
             F.lit(False),
         )
-        earlier = (
-            self.spark.read.schema(with_batch_id(SEEN_SCHEMA))
-            .parquet(self.path("seen"))
-            .where(F.col("batch_id").isin(earlier_batches) & overlap)
-            .select(*COORDINATES)
-        )
+        earlier = self._batches("seen", SEEN_SCHEMA, self.uncompacted(below=batch_id))
+        if self.chunks and batch_id > self.compacted_upto:
+            earlier = self._chunks("seen", SEEN_SCHEMA).unionByName(earlier)
+        earlier = earlier.where(overlap).select(*COORDINATES)
         return unique.join(earlier, list(COORDINATES), "left_anti")
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
@@ -104,13 +142,43 @@ class BatchStore:
         marker.write.mode("overwrite").parquet(self.path("commits", batch_id))
         self.committed.add(int(batch_id))
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """Payload ``name`` of all committed batches, with its ``batch_id``."""
-        full = with_batch_id(schema)
-        if not self.committed:
-            return self.spark.createDataFrame([], full)
-        data = self.spark.read.schema(full).parquet(self.path(name))
-        return data.where(F.col("batch_id").isin(sorted(self.committed)))
+    def read(self, name: str, schema: T.StructType, compacted: bool = False) -> DataFrame:
+        """Payload ``name`` of all committed batches, with its ``batch_id``.
+
+        With ``compacted``, the payload is kept in compaction chunks up to the last
+        compaction (``batch_id`` is then the chunk's last batch) and in batch folders after it.
+        """
+        if not compacted or not self.chunks:
+            return self._batches(name, schema, sorted(self.committed))
+        return self._chunks(name, schema).unionByName(self._batches(name, schema, self.uncompacted()))
+
+    def compact(self, merges: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]]) -> None:
+        """Fold the committed batches since the last compaction into one chunk per payload.
+
+        ``merges`` maps a payload name to its schema and to the function that merges
+        rows of many batches (for example summing per-batch sums).  Coordinates of
+        ``seen`` are always compacted, clustered by partition and sorted by offset.
+        """
+        batches = self.uncompacted()
+        if not batches:
+            return
+        upto = batches[-1]
+        tables = {"seen": (SEEN_SCHEMA, _cluster_coordinates), **merges}
+        for name, (schema, merge) in tables.items():
+            rows = merge(self._batches(name, schema, batches).drop("batch_id"))
+            rows.write.mode("overwrite").parquet(f"{self.path(name)}_chunks/chunk={upto}")
+        marker = self.spark.createDataFrame([(batches[0],)], CHUNK_SCHEMA)
+        marker.write.mode("overwrite").parquet(f"{self.path('compactions')}/chunk={upto}")
+        self.chunks.append(upto)
+
+
+def _cluster_coordinates(rows: DataFrame) -> DataFrame:
+    return rows.repartition("topic", "partition").sortWithinPartitions(*COORDINATES)
+
+
+def with_chunk(schema: T.StructType) -> T.StructType:
+    """``schema`` with a trailing ``chunk`` partition column."""
+    return T.StructType(list(schema.fields) + [T.StructField("chunk", T.LongType())])
 
 
 def with_batch_id(schema: T.StructType) -> T.StructType:

@@ -43,11 +43,20 @@ RANGE_SCHEMA = T.StructType(
 )
 
 
+# Committed batches between two compactions of the per-batch store.
+COMPACT_EVERY = 200
+
+
 @dataclass
 class KpiDeltas:
     """``foreachBatch`` function writing per-batch KPI deltas and consumed offset ranges to a :class:`BatchStore`."""
 
     store: BatchStore
+    compact_every: int = COMPACT_EVERY
+
+    def compactions(self) -> dict:
+        """Payloads folded by compaction: the deltas are summed again at the finest grain."""
+        return {"deltas": (DELTA_SCHEMA, kpis.kpi_grain)}
 
     def prepare(self) -> None:
         self.store.initialise()
@@ -66,6 +75,8 @@ class KpiDeltas:
                 self.after_deltas(classified, facts, batch_id)
                 self.store.write("ranges", offsets.offset_ranges(classified), batch_id)
                 self.store.commit(batch_id)
+                if len(self.store.uncompacted()) >= self.compact_every:
+                    self.store.compact(self.compactions())
             finally:
                 facts.unpersist()
         finally:
@@ -78,7 +89,7 @@ class KpiDeltas:
         """
 
     def deltas(self) -> DataFrame:
-        return self.store.read("deltas", DELTA_SCHEMA).drop("batch_id")
+        return self.store.read("deltas", DELTA_SCHEMA, compacted=True).drop("batch_id")
 
     def ranges(self) -> DataFrame:
         return self.store.read("ranges", RANGE_SCHEMA)
