@@ -129,17 +129,18 @@ def fact_columns() -> list[Column]:
     ]
 
 
-def outcomes(messages: DataFrame) -> DataFrame:
+def outcomes(messages: DataFrame, reject_text: bool = False) -> DataFrame:
     """Every delivery's coordinates and outcome, with the fact columns filled for facts only.
 
-    A narrow row per delivery (no message text): one pass over a batch yields both
-    its facts and its consumed offsets.
+    A narrow row per delivery: one pass yields the facts, the consumed offsets and,
+    with ``reject_text``, the quarantine (the message text is kept for rejects only).
     """
-    classified = classify(parse_messages(messages))
+    classified = classify(parse_messages(messages, keep_value=reject_text))
     is_fact = F.col("outcome") == F.lit("fact")
     facts = [F.when(is_fact, c) for c in fact_columns()]
     names = ["day", "hour", "minute", "province_code", "total", "success", "money", "latency_ms"]
-    return classified.select(*COORDINATES, "outcome", *[c.alias(n) for c, n in zip(facts, names)])
+    text = [F.when(F.col("outcome").isin(*REJECT_REASONS), F.col("value")).alias("value")] if reject_text else []
+    return classified.select(*COORDINATES, "outcome", *text, *[c.alias(n) for c, n in zip(facts, names)])
 
 
 def facts_of_outcomes(classified: DataFrame) -> DataFrame:
