@@ -22,6 +22,7 @@ from topup_pulse.config import COORDINATES, LOG_FIELDS, RECHARGE_SERVICE, REJECT
 from topup_pulse.functions.json_fields import CORRUPT_COLUMN, parse_log_json
 from topup_pulse.functions.numbers import decimal_from_text
 from topup_pulse.functions.times import wallclock_millis
+from topup_pulse.session import spread
 
 MONEY = T.DecimalType(18, 4)
 
@@ -32,10 +33,11 @@ def parse_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Coordinates, ``log_time``, ``parse_ok`` and the six log fields as text, one row per delivery.
 
     ``parse_ok`` is true when ``value`` is a JSON object (unquoted field names allowed);
-    otherwise all six fields are NULL.
+    otherwise all six fields are NULL.  Parsing is the costly step, so an input with
+    fewer partitions than cores is spread over them first (see :func:`spread`).
     """
     keep = [c for c in _MESSAGE_META if c in messages.columns] + (["value"] if keep_value else [])
-    parsed = messages.select(*keep, F.inline(F.array(F.struct(parse_log_json(F.col("value")).alias("log")))))
+    parsed = spread(messages).select(*keep, F.inline(F.array(F.struct(parse_log_json(F.col("value")).alias("log")))))
     ok = F.col("log").isNotNull() & F.col(f"log.{CORRUPT_COLUMN}").isNull()
     fields = [F.when(ok, F.col(f"log.{name}")).alias(name) for name in LOG_FIELDS]
     return parsed.select(*keep, ok.alias("parse_ok"), *fields)

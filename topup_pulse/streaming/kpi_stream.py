@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from topup_pulse.config import BATCH_INTERVAL_SECONDS, GRAIN
 from topup_pulse.operators import kpis, offsets
 from topup_pulse.operators.parsing import facts_of_outcomes, outcomes
-from topup_pulse.session import spread
 from topup_pulse.streaming.batch_store import BatchStore
 
 DELTA_SCHEMA = T.StructType(
@@ -64,7 +63,7 @@ class KpiDeltas:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Parse once and keep only the narrow outcome rows: they give both the facts and
         # the consumed offsets, without holding message text in memory.
-        classified = outcomes(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = outcomes(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if classified.isEmpty():
                 return

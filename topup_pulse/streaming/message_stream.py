@@ -8,7 +8,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from topup_pulse.sources.tables import MESSAGE_SCHEMA
-from topup_pulse.session import spread
 from topup_pulse.streaming.batch_store import BatchStore
 
 
@@ -24,7 +23,6 @@ class MessageCopies:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch = spread(batch)
         rows = self.store.fresh(batch.select(*MESSAGE_SCHEMA.fieldNames()), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.store.write("messages", rows, batch_id)
