@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from topup_pulse.config import BATCH_INTERVAL_SECONDS, GRAIN
 from topup_pulse.operators import kpis, offsets
 from topup_pulse.operators.parsing import facts_of_outcomes, outcomes
+from topup_pulse.session import run_together
 from topup_pulse.streaming.batch_store import BatchStore
 
 DELTA_SCHEMA = T.StructType(
@@ -69,10 +70,12 @@ class KpiDeltas:
                 return
             facts = self.store.fresh(facts_of_outcomes(classified), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                self.store.write("deltas", kpis.kpi_grain(facts), batch_id)
-                self.store.write_seen(facts, batch_id)
+                run_together(
+                    lambda: self.store.write("deltas", kpis.kpi_grain(facts), batch_id),
+                    lambda: self.store.write_seen(facts, batch_id),
+                    lambda: self.store.write("ranges", offsets.offset_ranges(classified), batch_id),
+                )
                 self.after_deltas(classified, facts, batch_id)
-                self.store.write("ranges", offsets.offset_ranges(classified), batch_id)
                 self.store.commit(batch_id)
                 if len(self.store.uncompacted()) >= self.compact_every:
                     self.store.compact(self.compactions())
