@@ -75,3 +75,11 @@ def test_parse_marks_non_objects(spark):
     assert rows[1].serviceName == "a"
     assert all(r.serviceName is None for r in rows[2:])
     assert "serviceName" in LOG_SCHEMA.fieldNames()
+
+
+def test_parsing_a_stream_directly_is_allowed(spark, sf0001):
+    from topup_pulse.sources.messages import read_table_message_stream
+
+    stream = read_table_message_stream(spark, sf0001)
+    parsed = parse_messages(stream)
+    assert parsed.isStreaming and "parse_ok" in parsed.columns

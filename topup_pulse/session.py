@@ -36,6 +36,8 @@ def spread(df: DataFrame) -> DataFrame:
     and is returned unchanged; a small one (a single Parquet row group, a small
     micro-batch) would otherwise be parsed by one task while the other cores idle.
     """
+    if df.isStreaming:
+        return df
     wanted = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
 
