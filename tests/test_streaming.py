@@ -15,6 +15,7 @@ from topup_pulse.sources.dimensions import read_kpi_store, read_offset_ledger, r
 from topup_pulse.sources.messages import read_message_stream
 from topup_pulse.streaming import kpi_stream
 from topup_pulse.streaming.batch_store import BatchStore
+from topup_pulse.streaming.message_stream import MessageCopies
 from compare import duckdb_over, rows_of_duckdb, rows_of_spark
 from messages import GOLDEN, messages_df
 
@@ -153,3 +154,14 @@ def test_monitor_over_many_batches_with_compaction_matches_sql(spark, odd, work)
     image = spark.read.parquet(sink.store.path("image")).select("kind", "key", "field", "value")
     assert rows_of_spark(image) == rows_of_spark(
         sink.final_store().join(image.select("key").distinct(), "key", "left_semi").select("kind", "key", "field", "value"))
+
+
+def test_message_stream_keeps_one_copy_across_compacted_batches(spark, odd, work):
+    messages = spark.read.parquet(f"{odd}/notify_log.parquet")
+    source = f"{work}/source"
+    os.makedirs(source)
+    _write_split(spark, messages, source, 5)
+    sink = MessageCopies(BatchStore(spark, f"{work}/store"), compact_every=2)
+    kpi_stream.run_to_end(read_message_stream(spark, source, max_files_per_trigger=1), sink, f"{work}/checkpoint")
+    assert sink.store.chunks == [1, 3]
+    assert rows_of_spark(sink.messages()) == rows_of_spark(messages.distinct())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from topup_pulse.sources.tables import MESSAGE_SCHEMA
 from topup_pulse.streaming.batch_store import BatchStore
+from topup_pulse.streaming.kpi_stream import COMPACT_EVERY
 
 
 @dataclass
@@ -16,6 +17,7 @@ class MessageCopies:
     """``foreachBatch`` function keeping one copy of every message (no consumer-side offset commit)."""
 
     store: BatchStore
+    compact_every: int = COMPACT_EVERY
 
     def prepare(self) -> None:
         self.store.initialise()
@@ -28,8 +30,15 @@ class MessageCopies:
             self.store.write("messages", rows, batch_id)
             self.store.write_seen(rows, batch_id)
             self.store.commit(batch_id)
+            if len(self.store.uncompacted()) >= self.compact_every:
+                self.store.compact({"messages": (MESSAGE_SCHEMA, _as_is)})
         finally:
             rows.unpersist()
 
     def messages(self) -> DataFrame:
-        return self.store.read("messages", MESSAGE_SCHEMA).drop("batch_id")
+        return self.store.read("messages", MESSAGE_SCHEMA, compacted=True).drop("batch_id")
+
+
+def _as_is(rows: DataFrame) -> DataFrame:
+    """Messages of many batches are simply kept together in one chunk."""
+    return rows
