@@ -77,7 +77,7 @@ def test_replayed_batch_counts_once(spark, work):
 
 def test_crash_before_commit_then_replay(spark, work):
     class Crashing(kpi_stream.KpiDeltas):
-        def after_deltas(self, batch, facts, batch_id):
+        def after_deltas(self, span, facts, days, batch_id):
             raise RuntimeError("made-up crash after the deltas were written")
 
     store = BatchStore(spark, f"{work}/store")

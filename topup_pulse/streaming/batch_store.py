@@ -104,24 +104,28 @@ class BatchStore:
         chunked = self.spark.read.schema(with_chunk(schema)).option("basePath", f"{self.path(name)}_chunks")
         return chunked.parquet(*paths).withColumnRenamed("chunk", "batch_id")
 
-    def fresh(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def fresh(self, rows: DataFrame, batch_id: int, span: list | None = None) -> DataFrame:
         """``rows`` without copies: one per coordinates, and none counted by an earlier committed batch.
 
-        The offset range per partition is collected to the driver: it has one row per
-        topic partition of the batch, like the offset ranges a Kafka consumer holds.
+        ``span`` holds the batch's ``(topic, partition, from_offset, until_offset)`` rows,
+        one per topic partition, like the offset ranges a Kafka consumer holds; it is
+        collected here when the caller has not already done so.
         """
         unique = rows.distinct()
         earlier_batches = sorted(i for i in self.committed if i < batch_id)
         if not earlier_batches:
             return unique
-        ranges = unique.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-        if not ranges:
+        if span is None:
+            span = unique.groupBy("topic", "partition").agg(
+                F.min("offset").alias("from_offset"), (F.max("offset") + F.lit(1)).alias("until_offset")
+            ).collect()
+        if not span:
             return unique
         overlap = reduce(
             lambda acc, r: acc
             | ((F.col("topic") == F.lit(r.topic)) & (F.col("partition") == F.lit(r.partition))
-               & F.col("offset").between(r.lo, r.hi)),
-            ranges,
+               & (F.col("offset") >= F.lit(r.from_offset)) & (F.col("offset") < F.lit(r.until_offset))),
+            span,
             F.lit(False),
         )
         earlier = self._batches("seen", SEEN_SCHEMA, self.uncompacted(below=batch_id))

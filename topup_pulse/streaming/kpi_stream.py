@@ -66,16 +66,23 @@ class KpiDeltas:
         # the consumed offsets, without holding message text in memory.
         classified = outcomes(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if classified.isEmpty():
+            # One row per topic partition of the batch (a bounded set): it tells whether
+            # the batch is empty, bounds the look-up of earlier coordinates, and is the
+            # batch's offset-range report and the source of its next offsets.
+            span = offsets.offset_ranges(classified).collect()
+            if not span:
                 return
-            facts = self.store.fresh(facts_of_outcomes(classified), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+            facts = self.store.fresh(facts_of_outcomes(classified), batch_id, span)
+            facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                run_together(
+                ranges = self.store.spark.createDataFrame([tuple(r) for r in span], RANGE_SCHEMA)
+                *_, days = run_together(
                     lambda: self.store.write("deltas", kpis.kpi_grain(facts), batch_id),
                     lambda: self.store.write_seen(facts, batch_id),
-                    lambda: self.store.write("ranges", offsets.offset_ranges(classified), batch_id),
+                    lambda: self.store.write("ranges", ranges, batch_id),
+                    lambda: sorted(r.day for r in facts.select("day").distinct().collect()),
                 )
-                self.after_deltas(classified, facts, batch_id)
+                self.after_deltas(span, facts, days, batch_id)
                 self.store.commit(batch_id)
                 if len(self.store.uncompacted()) >= self.compact_every:
                     self.store.compact(self.compactions())
@@ -84,10 +91,11 @@ class KpiDeltas:
         finally:
             classified.unpersist()
 
-    def after_deltas(self, batch: DataFrame, facts: DataFrame, batch_id: int) -> None:
+    def after_deltas(self, span: list, facts: DataFrame, days: list[str], batch_id: int) -> None:
         """Hook for jobs that deliver each batch further (runs before the batch is committed).
 
-        ``batch`` has the coordinates and outcome of every delivery in the batch.
+        ``span`` has the batch's offset range per topic partition, ``days`` the request
+        days its facts touch.
         """
 
     def deltas(self) -> DataFrame:
