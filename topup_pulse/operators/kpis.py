@@ -59,6 +59,12 @@ def minute_kpis(facts: DataFrame) -> DataFrame:
     return facts.groupBy("day", "hour", "minute").agg(_sum_long("success"), _sum_money())
 
 
+def hourly_latency(facts: DataFrame) -> DataFrame:
+    """Per request day and hour: successes, their latency sum and average (NULL without a success)."""
+    sums = facts.groupBy("day", "hour").agg(_sum_long("success"), _sum_long("latency_ms"))
+    return sums.select("day", "hour", "success", "latency_ms", ratio("latency_ms", "success").alias("avg_latency_ms"))
+
+
 def province_kpis(facts: DataFrame) -> DataFrame:
     """Orders and successes per request day and region code (codes compared as text)."""
     return facts.groupBy("day", "province_code").agg(_sum_long("total"), _sum_long("success"))

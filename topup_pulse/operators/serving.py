@@ -199,6 +199,26 @@ def store_daily_overview(view: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataF
     )
 
 
+def store_hourly_overview(view: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Hourly orders, successes and success rate from the ``total-HH`` and ``success-HH`` fields of the day hashes."""
+    hourly = view.where(
+        (F.col("kind") == F.lit("hash"))
+        & (F.col("key") == F.concat(F.lit(prefix + ":"), F.col("day")))
+        & F.col("field").rlike("^(total|success)-")
+    )
+    parts = hourly.select(
+        "day",
+        F.substring_index(F.col("field"), "-", 1).alias("measure"),
+        F.expr("substr(field, instr(field, '-') + 1)").alias("hour"),
+        "value",
+    )
+    totals = parts.groupBy("day", "hour").agg(
+        F.max(F.when(F.col("measure") == F.lit("total"), F.col("value"))).alias("total"),
+        F.max(F.when(F.col("measure") == F.lit("success"), F.col("value"))).alias("success"),
+    )
+    return totals.select("day", "hour", "total", "success", kpis.ratio("success", "total").alias("success_rate"))
+
+
 def store_province_top(view: DataFrame, n: int = 10, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Top ``n`` members of each day's stored leaderboard: score descending, ties by name descending."""
     board = view.where(

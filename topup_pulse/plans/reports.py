@@ -131,6 +131,11 @@ def minute_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.minute_kpis(_facts(spark, tables_dir))
 
 
+def hourly_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average duration of successful recharges per request day and hour."""
+    return kpis.hourly_latency(_facts(spark, tables_dir))
+
+
 def province_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.province_kpis(_facts(spark, tables_dir))
 
@@ -236,6 +241,11 @@ def store_daily_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.store_daily_overview(kpi_store_view(spark, tables_dir))
 
 
+def store_hourly_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly view computed from the hourly fields of the stored day hashes."""
+    return serving.store_hourly_overview(kpi_store_view(spark, tables_dir))
+
+
 def store_province_top10(spark: SparkSession, tables_dir: str, n: int = TOP_N) -> DataFrame:
     """Each day's top regions from the stored leaderboard set."""
     return serving.store_province_top(kpi_store_view(spark, tables_dir), n)

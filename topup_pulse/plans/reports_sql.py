@@ -384,3 +384,26 @@ r AS (
 )
 SELECT * FROM r WHERE rank <= 10
 """
+
+HOURLY_LATENCY_SQL = PRELUDE_SQL + """
+SELECT day, hour, CAST(sum(success) AS BIGINT) AS success, CAST(sum(latency_ms) AS BIGINT) AS latency_ms,
+       CASE WHEN sum(success) > 0 THEN CAST(sum(latency_ms) AS DOUBLE) / CAST(sum(success) AS DOUBLE) END
+         AS avg_latency_ms
+FROM facts GROUP BY day, hour
+"""
+
+STORE_HOURLY_OVERVIEW_SQL = f"""
+WITH v AS ({KPI_STORE_VIEW_SQL}),
+h AS (
+  SELECT day, split_part(field, '-', 1) AS measure, substr(field, strpos(field, '-') + 1) AS hour, value
+  FROM v WHERE kind = 'hash' AND key = 'kpi:' || day AND regexp_matches(field, '^(total|success)-')
+),
+t AS (
+  SELECT day, hour, max(CASE WHEN measure = 'total' THEN value END) AS total,
+         max(CASE WHEN measure = 'success' THEN value END) AS success
+  FROM h GROUP BY day, hour
+)
+SELECT day, hour, total, success,
+       CASE WHEN total <> 0 THEN CAST(success AS DOUBLE) / CAST(total AS DOUBLE) END AS success_rate
+FROM t
+"""
