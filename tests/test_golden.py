@@ -85,3 +85,26 @@ def test_copies_count_once_and_retries_count_again(spark):
     doubled = df.unionByName(df)
     daily = kpis.daily_kpis(parsing.order_facts(doubled)).collect()
     assert [(r.total, r.success) for r in daily] == [(2, 2)]
+
+
+def test_hourly_latency(spark):
+    rows = {(r.day, r.hour): (r.success, r.latency_ms, r.avg_latency_ms)
+            for r in kpis.hourly_latency(_facts(spark)).collect()}
+    assert rows == {("20181012", "14"): (3, 4500, 1500.0), ("20181012", "15"): (0, 0, None),
+                    ("20181012", "23"): (1, 1350, 1350.0), ("20181013", "00"): (1, -100, -100.0)}
+
+
+def test_store_hourly_overview_reads_hour_fields(spark):
+    from topup_pulse.operators.serving import kpi_store_view, store_hourly_overview
+
+    # Made-up store rows, including an unvalidated hour text that contains a dash.
+    store = spark.createDataFrame(
+        [("kpi:20260501", "hash", "total", "10"), ("kpi:20260501", "hash", "total-08", "4"),
+         ("kpi:20260501", "hash", "success-08", "3"), ("kpi:20260501", "hash", "total-1-", "2"),
+         ("kpi:20260501", "hash", "success-1-", "0"), ("kpi:20260501:m", "hash", "s-0800", "3"),
+         ("kpi:20260502", "hash", "total-09", "0")],
+        "redis_key string, kind string, field string, value string")
+    rows = {(r.day, r.hour): (r.total, r.success, r.success_rate)
+            for r in store_hourly_overview(kpi_store_view(store)).collect()}
+    assert rows == {("20260501", "08"): (4, 3, 0.75), ("20260501", "1-"): (2, 0, 0.0),
+                    ("20260502", "09"): (0, None, None)}
