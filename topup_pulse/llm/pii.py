@@ -32,11 +32,11 @@ _FAMILY_END = {("latin", "f"): "n", ("latin", "m"): "n", ("cyrillic", "f"): "н
 #: Kinds of personal data in the order in which they are tried at a place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,128}+(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,128}+(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "number": r"(?<![\p{L}\p{N}.])(?:\d{4}[ -]){3}\d{1,7}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.])\d{13,19}(?![\p{L}\p{N}])|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}) \p{{Lu}}\p{{Ll}}++(?!\p{{L}})",
+    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}) \p{{Lu}}\p{{Ll}}++(?!\p{{L}})",
 }
 _ANY = "|".join(PATTERNS.values())
 #: Rounds of new draws after collisions; what still collides then gets a placeholder with its own digest.
@@ -44,8 +44,13 @@ ROUNDS = 8
 
 
 def personal_data(text: Column) -> Column:
-    """All personal data in a text, in order; empty for null."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)), F.array().cast("array<string>"))
+    """All personal data in a text, in order; empty for null.
+
+    All kinds but names hold a digit or an ``@``, so that most texts need a search for names only.
+    """
+    found = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    every = F.when(text.rlike("[0-9@]"), found(_ANY)).otherwise(found(PATTERNS["name"]))
+    return F.coalesce(every, F.array().cast("array<string>"))
 
 
 def _kind(value: Column) -> Column:
