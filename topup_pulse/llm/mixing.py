@@ -88,22 +88,22 @@ def mix_sources(documents: DataFrame, schedules: DataFrame, *, share: float, mos
     names are replaced.  Reruns give the same result.
     """
     turn = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    sized = documents.withColumns({"size": word_count(F.col("text")), "__turn": turn, "__part": F.shiftrightunsigned(turn, 52)})
-    parts = stored(sized.groupBy("source", "__part").agg(F.sum("size").alias("part_size")), "source-parts")
-    sources = parts.groupBy("source").agg(F.sum("part_size").alias("source_size"))
-    weighed = schedules.select(F.col("source").alias("__source"), "weights")
-    sources = sources.join(weighed, F.col("source").eqNullSafe(F.col("__source")), "left")
-    sources = sources.withColumn("weight", F.coalesce(schedule_weight(F.col("weights")), F.lit(0.0)))
-    sources = source_targets(sources.drop("__source"), share, most).withColumnRenamed("source", "__source")
-
-    earlier = Window.partitionBy("source").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.withColumn("start", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
-    starts = starts.join(sources, F.col("source").eqNullSafe(F.col("__source")))
-    starts = starts.select(F.struct("source", F.col("__part").alias("part"), "start", "source_size", "target", "weights").alias("__plan"))
-
-    within = Window.partitionBy("source", "__part").orderBy("__turn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    named = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("__source")  # never null, so that it can be joined and grouped alike
+    sized = documents.select("*", named).withColumns(
+        {"size": word_count(F.col("text")), "__turn": turn, "__part": F.shiftrightunsigned(turn, 52)}
+    )
+    parts = stored(sized.groupBy("__source", "__part").agg(F.sum("size").alias("part_size")), "source-parts")
+    sources = parts.groupBy("__source").agg(F.sum("part_size").alias("source_size"))
+    sources = sources.join(schedules.select(named, "weights"), "__source", "left")
+    sources = source_targets(sources.withColumn("weight", F.coalesce(schedule_weight(F.col("weights")), F.lit(0.0))), share, most)
+
+    earlier = Window.partitionBy("__source").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.withColumn("start", F.coalesce(F.sum("part_size").over(earlier), F.lit(0))).join(sources, "__source")
+    starts = starts.select("__source", "__part", F.struct("start", "source_size", "target", "weights").alias("__plan"))
+
+    within = Window.partitionBy("__source", "__part").orderBy("__turn", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("__before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    placed = placed.join(starts, F.col("source").eqNullSafe(F.col("__plan.source")) & (F.col("__part") == F.col("__plan.part")))
+    placed = placed.join(starts, ["__source", "__part"])
     source_size, target = F.col("__plan.source_size"), F.col("__plan.target")
     readings = F.transform(F.sequence(F.lit(0), F.lit(math.ceil(most) - 1)), lambda n: n * source_size + F.col("__plan.start") + F.col("__before"))
     readings = F.filter(readings, lambda at: (at < F.round(target)) & (F.col("size") > 0))
@@ -111,7 +111,7 @@ def mix_sources(documents: DataFrame, schedules: DataFrame, *, share: float, mos
     positions = F.transform("__readings", lambda at: training_time(F.col("__plan.weights"), at / target))
     placed = placed.withColumn("__readings", readings)
     placed = placed.withColumns({"source_size": source_size, "target": target, "taken": taken, "positions": positions})
-    return placed.drop("__turn", "__part", "__before", "__plan", "__readings")
+    return placed.drop("__source", "__turn", "__part", "__before", "__plan", "__readings")
 
 
 def in_training_order(mixed: DataFrame) -> DataFrame:

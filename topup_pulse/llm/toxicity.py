@@ -67,7 +67,7 @@ def fit(labelled: DataFrame, *, features: int = 4000, least_z: float = 3.0, l2:
     standard errors at least, enter the regression.  With no rows, or rows of one label only, the
     model gives every text the smoothed share of toxic rows.  A null text counts as empty.
     """
-    rows = stored(labelled.repartition(COUNT_TASKS, F.xxhash64("text", "label")), "toxicity-sample")
+    rows = stored(labelled.repartition(COUNT_TASKS), "toxicity-sample")
     by_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     totals = np.array([by_label.get(0, 0), by_label.get(1, 0)], np.float64)
     bias = float(np.log((totals[1] + 0.5) / (totals[0] + 0.5)))
