@@ -83,7 +83,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     cuts = np.quantile(positive, np.linspace(0, 0.9, 91))
     of_positive = 1 - np.searchsorted(np.sort(positive), cuts) / len(positive)
     of_unlabelled = 1 - np.searchsorted(np.sort(unlabelled), cuts) / len(unlabelled)
-    error = np.sqrt(0.25 / len(positive)) + np.sqrt(0.25 / len(unlabelled))
+    error = 1.36 / np.sqrt(len(positive)) + 1.36 / np.sqrt(len(unlabelled))  # holds for all cuts at once, 19 times in 20
     best = np.argmin((of_unlabelled + error) / of_positive)
     return float(np.clip(of_unlabelled[best] / of_positive[best], 0.01, 0.99))
 
