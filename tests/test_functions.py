@@ -74,7 +74,7 @@ def test_parse_marks_non_objects(spark):
     assert (first.serviceName, first.chargefee, first.provinceCode, first.bussinessRst) == ("a", "50.5", "270", "0")
     assert rows[1].serviceName == "a"
     assert all(r.serviceName is None for r in rows[2:])
-    assert "serviceName" in LOG_SCHEMA.fieldNames()
+    assert "serviceName" in LOG_SCHEMA.elementType.fieldNames()
 
 
 def test_parsing_a_stream_directly_is_allowed(spark, sf0001):

@@ -12,24 +12,26 @@ from pyspark.sql import types as T
 
 from topup_pulse.config import LOG_FIELDS
 
-CORRUPT_COLUMN = "_corrupt_record"
+# Closes the array that a text is parsed in, so that nothing may follow the text's object.
+END_FIELD = "_end"
+_END = f'{{"{END_FIELD}":"1"}}'
 
-LOG_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in LOG_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
+LOG_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in (*LOG_FIELDS, END_FIELD)]))
 
 # The producer sometimes writes field names without quotes.
-JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "allowUnquotedFieldNames": "true",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowUnquotedFieldNames": "true", "allowSingleQuotes": "false"}
 
 
 def parse_log_json(value: Column) -> Column:
-    """``from_json`` of the log text into a struct of the six fields plus the corrupt-record text.
+    """The log text read as the first of two array elements; see :func:`is_log_object`.
 
-    The struct is NULL for null or empty text; ``_corrupt_record`` holds text that is not a JSON object.
+    Spark's parser stops after the first object of a text and ignores what follows it.
+    Inside an array, trailing text or a second object breaks the array or adds an element.
     """
-    return F.from_json(value, LOG_SCHEMA, JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f",{_END}]")), LOG_SCHEMA, JSON_OPTIONS)
+
+
+def is_log_object(parsed: Column) -> Column:
+    """True when the text behind :func:`parse_log_json` is one JSON object and nothing else."""
+    ended = (F.size(parsed) == 2) & parsed[0].isNotNull() & (parsed[1][END_FIELD] == "1")
+    return F.coalesce(ended, F.lit(False))

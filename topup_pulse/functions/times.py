@@ -15,7 +15,7 @@ _MICROS_PER_DAY = 86_400_000_000
 # minute and second 00-59.  Written as one SQL expression so the plan is built in a
 # single call; every function in it is a Spark built-in.
 _WALLCLOCK_SQL = """
-CASE WHEN {t} RLIKE '^[0-9]{{17}}$'
+CASE WHEN length({t}) = 17 AND {t} RLIKE '^[0-9]{{17}}'
       AND try_cast(substring({t}, 5, 2) AS INT) BETWEEN 1 AND 12
       AND try_cast(substring({t}, 7, 2) AS INT) BETWEEN 1 AND dayofmonth(last_day({month_start}))
       AND try_cast(substring({t}, 9, 2) AS INT) BETWEEN 0 AND 23

@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topup_pulse.config import COORDINATES, LOG_FIELDS, RECHARGE_SERVICE, REJECT_REASONS, SUCCESS_CODE
-from topup_pulse.functions.json_fields import CORRUPT_COLUMN, parse_log_json
+from topup_pulse.functions.json_fields import is_log_object, parse_log_json
 from topup_pulse.functions.numbers import decimal_from_text
 from topup_pulse.functions.times import wallclock_millis
-from topup_pulse.session import spread
 
 MONEY = T.DecimalType(18, 4)
 
@@ -33,13 +32,13 @@ def parse_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Coordinates, ``log_time``, ``parse_ok`` and the six log fields as text, one row per delivery.
 
     ``parse_ok`` is true when ``value`` is a JSON object (unquoted field names allowed);
-    otherwise all six fields are NULL.  Parsing is the costly step, so an input with
-    fewer partitions than cores is spread over them first (see :func:`spread`).
+    otherwise all six fields are NULL.  Messages are parsed where they are read; their
+    text is never shuffled.
     """
     keep = [c for c in _MESSAGE_META if c in messages.columns] + (["value"] if keep_value else [])
-    parsed = spread(messages).select(*keep, F.inline(F.array(F.struct(parse_log_json(F.col("value")).alias("log")))))
-    ok = F.col("log").isNotNull() & F.col(f"log.{CORRUPT_COLUMN}").isNull()
-    fields = [F.when(ok, F.col(f"log.{name}")).alias(name) for name in LOG_FIELDS]
+    parsed = messages.select(*keep, F.inline(F.array(F.struct(parse_log_json(F.col("value")).alias("log")))))
+    ok = is_log_object(F.col("log"))
+    fields = [F.when(ok, F.col("log")[0][name]).alias(name) for name in LOG_FIELDS]
     return parsed.select(*keep, ok.alias("parse_ok"), *fields)
 
 
@@ -135,22 +134,29 @@ def outcomes(messages: DataFrame, reject_text: bool = False) -> DataFrame:
     """Every delivery's coordinates and outcome, with the fact columns filled for facts only.
 
     A narrow row per delivery: one pass yields the facts, the consumed offsets and,
-    with ``reject_text``, the quarantine (the message text is kept for rejects only).
+    with ``reject_text``, the quarantine (text and broker time are kept for rejects only).
     """
     classified = classify(parse_messages(messages, keep_value=reject_text))
     is_fact = F.col("outcome") == F.lit("fact")
     facts = [F.when(is_fact, c) for c in fact_columns()]
     names = ["day", "hour", "minute", "province_code", "total", "success", "money", "latency_ms"]
-    text = [F.when(F.col("outcome").isin(*REJECT_REASONS), F.col("value")).alias("value")] if reject_text else []
+    rejected = F.col("outcome").isin(*REJECT_REASONS)
+    text = [F.when(rejected, F.col(c)).alias(c) for c in ("value", "log_time")] if reject_text else []
     return classified.select(*COORDINATES, "outcome", *text, *[c.alias(n) for c, n in zip(facts, names)])
 
 
 def facts_of_outcomes(classified: DataFrame) -> DataFrame:
     """The order facts among :func:`outcomes` rows."""
-    facts = classified.where(F.col("outcome") == F.lit("fact")).drop("outcome")
+    facts = classified.where(F.col("outcome") == F.lit("fact")).drop("outcome", "value", "log_time")
     return facts.select(*COORDINATES, *[c for c in facts.columns if c not in COORDINATES])
 
 
+def rejects_of_outcomes(classified: DataFrame) -> DataFrame:
+    """The quarantine rows among :func:`outcomes` rows read with ``reject_text``."""
+    rejects = classified.where(F.col("outcome").isin(*REJECT_REASONS))
+    return rejects.select(*COORDINATES, F.col("outcome").alias("reason"), "value", "log_time")
+
+
 def order_facts_of(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Order facts of parsed deliveries, one per message: coordinates, buckets, region and measures.
 

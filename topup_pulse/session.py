@@ -1,4 +1,4 @@
-"""Session-level helpers: shared checkpoint space, scan spreading and materialized small results."""
+"""Session-level helpers: shared checkpoint space and materialized small results."""
 
 from __future__ import annotations
 
@@ -29,19 +29,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/topup-pulse/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` round-robin over the cluster's default parallelism when its input has fewer partitions.
-
-    Parsing is the costly step of every job.  A large input already has many splits
-    and is returned unchanged; a small one (a single Parquet row group, a small
-    micro-batch) would otherwise be parsed by one task while the other cores idle.
-    """
-    if df.isStreaming:
-        return df
-    wanted = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the checkpoint folder, for a small result read by several branches.
 

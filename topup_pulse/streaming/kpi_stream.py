@@ -2,7 +2,7 @@
 
 Each micro-batch is parsed once; its facts (copies removed, also against earlier
 batches) are summed to ``(day, hour, minute, province_code)`` and stored as that
-batch's deltas.  Reports add up the deltas of committed batches, so totals
+batch's deltas; messages that cannot be counted are stored with their reasons.  Reports add up the deltas of committed batches, so totals
 accumulate for ever, late messages still update their request day (no watermark,
 no state store to expire), and a replayed batch overwrites its own deltas instead
 of adding them again.
@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topup_pulse.config import BATCH_INTERVAL_SECONDS, GRAIN
 from topup_pulse.operators import kpis, offsets
-from topup_pulse.operators.parsing import facts_of_outcomes, outcomes
+from topup_pulse.operators.parsing import facts_of_outcomes, outcomes, rejects_of_outcomes
 from topup_pulse.session import run_together
 from topup_pulse.streaming.batch_store import BatchStore
 
@@ -42,6 +43,16 @@ RANGE_SCHEMA = T.StructType(
     ]
 )
 
+REJECT_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("log_time", T.TimestampType()),
+    ]
+)
 
 # Committed batches between two compactions of the per-batch store.
 COMPACT_EVERY = 200
@@ -55,16 +66,18 @@ class KpiDeltas:
     compact_every: int = COMPACT_EVERY
 
     def compactions(self) -> dict:
-        """Payloads folded by compaction: the deltas are summed again at the finest grain."""
-        return {"deltas": (DELTA_SCHEMA, kpis.kpi_grain)}
+        """Payloads folded by compaction: deltas are summed again at the finest grain, rejects kept together."""
+        return {"deltas": (DELTA_SCHEMA, kpis.kpi_grain), "rejects": (REJECT_SCHEMA, lambda rows: rows)}
 
     def prepare(self) -> None:
         self.store.initialise()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # Parse once and keep only the narrow outcome rows: they give both the facts and
-        # the consumed offsets, without holding message text in memory.
-        classified = outcomes(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        if batch_id in self.store.committed:
+            return
+        # Parse once and keep only the narrow outcome rows: they give the facts, the
+        # consumed offsets and the rejects, and hold the text of rejects only.
+        classified = outcomes(batch, reject_text=True).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # One row per topic partition of the batch (a bounded set): it tells whether
             # the batch is empty, bounds the look-up of earlier coordinates, and is the
@@ -72,13 +85,15 @@ class KpiDeltas:
             span = offsets.offset_ranges(classified).collect()
             if not span:
                 return
-            facts = self.store.fresh(facts_of_outcomes(classified), batch_id, span)
-            facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+            counted = classified.where(F.col("outcome") != F.lit("other_service"))
+            new = self.store.fresh(counted, batch_id, span).persist(StorageLevel.MEMORY_AND_DISK)
             try:
+                facts = facts_of_outcomes(new)
                 ranges = self.store.spark.createDataFrame([tuple(r) for r in span], RANGE_SCHEMA)
                 *_, days = run_together(
                     lambda: self.store.write("deltas", kpis.kpi_grain(facts), batch_id),
-                    lambda: self.store.write_seen(facts, batch_id),
+                    lambda: self.store.write("rejects", rejects_of_outcomes(new), batch_id),
+                    lambda: self.store.write_seen(new, batch_id),
                     lambda: self.store.write("ranges", ranges, batch_id),
                     lambda: sorted(r.day for r in facts.select("day").distinct().collect()),
                 )
@@ -87,7 +102,7 @@ class KpiDeltas:
                 if len(self.store.uncompacted()) >= self.compact_every:
                     self.store.compact(self.compactions())
             finally:
-                facts.unpersist()
+                new.unpersist()
         finally:
             classified.unpersist()
 
@@ -101,6 +116,10 @@ class KpiDeltas:
     def deltas(self) -> DataFrame:
         return self.store.read("deltas", DELTA_SCHEMA, compacted=True).drop("batch_id")
 
+    def quarantine(self) -> DataFrame:
+        """Messages set aside instead of counted, each once, with the first reason that applies."""
+        return self.store.read("rejects", REJECT_SCHEMA, compacted=True).drop("batch_id")
+
     def ranges(self) -> DataFrame:
         return self.store.read("ranges", RANGE_SCHEMA)
 
