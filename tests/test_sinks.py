@@ -14,7 +14,7 @@ from topup_pulse.operators.ingest import ingest_rows
 from topup_pulse.plans import jobs
 from topup_pulse.sinks.kv_store import write_key_value
 from topup_pulse.sinks.landing import land_messages
-from topup_pulse.sinks.transactional import SQLITE_SCHEMA, copy_with_offsets
+from topup_pulse.sinks.transactional import SQLITE_SCHEMA, _windows, copy_with_offsets
 from topup_pulse.sources.dimensions import read_kpi_store, read_offset_ledger, read_province_dim
 from topup_pulse.sources.messages import read_messages
 from compare import rows_of_spark
@@ -78,6 +78,16 @@ def test_copy_is_exactly_once_under_retry(spark):
     assert stored == [("recharge-notify", 0, 6, "g"), ("recharge-notify", 1, 16, "g")]
 
 
+def test_a_backlog_is_copied_in_short_transactions(spark):
+    path = _database()
+    batch = ingest_rows(messages_df(spark, [str(i) for i in range(25)]).repartition(5))
+    copy_with_offsets(batch, partial(sqlite3.connect, path, timeout=60), "g", window_rows=4)
+    inserted, stored = _rows(path)
+    assert [r[2] for r in inserted] == list(range(25)) and stored == [("recharge-notify", 0, 25, "g")]
+    windows = [(topic, part, len(rows)) for topic, part, rows in _windows(batch.orderBy("offset").collect(), 10)]
+    assert windows == [("recharge-notify", 0, 10), ("recharge-notify", 0, 10), ("recharge-notify", 0, 5)]
+
+
 def test_failure_inside_transaction_leaves_nothing(spark):
     path = _database()
     rows = ingest_rows(messages_df(spark, [recharge(), recharge()]))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topup_pulse.config import COORDINATES
+from topup_pulse.session import materialize
 
 
 def offset_ranges(messages: DataFrame) -> DataFrame:
@@ -79,20 +80,28 @@ def commit_offsets(messages: DataFrame, ledger: DataFrame, group: str) -> DataFr
 def consumer_lag(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per group in the ledger and partition with messages: committed and end offsets, pending messages.
 
-    Offsets may have gaps, so pending messages are counted, not subtracted.  Messages
-    are de-duplicated once, counted per partition once, and matched against the
-    broadcast ledger, so each message meets only the ledger rows of its own partition.
+    Offsets may have gaps, so pending messages are counted, not subtracted.  Each message
+    falls between two of its partition's committed offsets; messages are counted once for
+    each such interval, and a group's pending ones are those of all intervals from its own.
     """
-    offsets = messages.select("topic", "partition", "offset").distinct()
-    per_partition = offsets.groupBy("topic", "partition").agg(
-        (F.max("offset") + F.lit(1)).alias("end_offset"), F.count(F.lit(1)).alias("all_messages")
-    )
     committed = ledger.select("group_id", "topic", "partition", F.col("until_offset").alias("committed_offset"))
+    marks = committed.groupBy("topic", "partition").agg(F.collect_set("committed_offset").alias("marks"))
+    passed = lambda offset: F.coalesce(F.array_size(F.filter("marks", lambda mark: mark <= offset)), F.lit(0))
+    placed = messages.select("topic", "partition", "offset").distinct().join(marks, ["topic", "partition"], "left")
+    intervals = materialize(
+        placed.groupBy("topic", "partition", passed(F.col("offset")).alias("interval")).agg(
+            F.count(F.lit(1)).alias("messages"), F.max("offset").alias("last_offset")
+        )
+    )
+    per_partition = intervals.groupBy("topic", "partition").agg(
+        (F.max("last_offset") + F.lit(1)).alias("end_offset"), F.sum("messages").alias("all_messages")
+    )
+    own = committed.join(marks, ["topic", "partition"]).withColumn("own", passed(F.col("committed_offset"))).drop("marks", "committed_offset")
     counted = (
-        offsets.join(committed, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("committed_offset"))
+        own.join(intervals, ["topic", "partition"])
+        .where(F.col("interval") >= F.col("own"))
         .groupBy("group_id", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("pending"))
+        .agg(F.sum("messages").alias("pending"))
     )
     # One output row per (group, partition with messages): both sides are bounded
     # metadata (consumer groups and topic partitions), never message rows.

@@ -141,8 +141,8 @@ def serve_kpis(facts: DataFrame, provinces: DataFrame, prefix: str = DEFAULT_PRE
 
 
 def key_day(prefix: str = DEFAULT_PREFIX) -> Column:
-    """The day of a store key ``<prefix>:<day>[:...]``."""
-    return F.substring_index(F.substring(F.col("key"), len(prefix) + 2, 1 << 20), ":", 1)
+    """The day of a store key ``<prefix>:<day>[:...]``: its first 8 characters, which may be any text."""
+    return F.substring(F.col("key"), len(prefix) + 2, 8)
 
 
 def kpi_store_view(store: DataFrame) -> DataFrame:

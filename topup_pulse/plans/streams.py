@@ -8,6 +8,7 @@ production the same sinks run with the default two-second trigger over
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from topup_pulse.config import DEFAULT_PREFIX, MONITOR_GROUP
@@ -19,7 +20,7 @@ from topup_pulse.sources.messages import read_table_message_stream
 from topup_pulse.streaming import kpi_stream
 from topup_pulse.streaming.batch_store import BatchStore
 from topup_pulse.streaming.message_stream import MessageCopies
-from topup_pulse.streaming.monitor import KpiMonitor, stored_offsets_snapshot
+from topup_pulse.streaming.monitor import LEDGER_SCHEMA, KpiMonitor, stored_offsets_snapshot
 
 
 def run_kpi_deltas(spark: SparkSession, messages: DataFrame, root: str) -> kpi_stream.KpiDeltas:
@@ -63,12 +64,18 @@ def start_monitor(
 ):
     """Start the monitor stream and return ``(query, sink)``.
 
-    The group's stored offsets are read once, here; the store as it is now is copied
-    once to ``root/base`` and every absolute value is computed from that copy.
+    At the first start in ``root`` the store is copied to ``root/base`` and the group's
+    stored offsets to ``root/start``.  Every absolute value is computed from that copy, and a
+    restart uses it again: by then the live store and offsets hold this monitor's own work.
     """
-    start_offsets = stored_offsets_snapshot(spark, offsets.ledger_of_group(ledger, group))
-    base_path = f"{root}/base"
-    stored_rows(store).write.mode("overwrite").parquet(base_path)
+    base_path, start_path = f"{root}/base", f"{root}/start"
+    try:
+        stored = spark.read.schema(LEDGER_SCHEMA).parquet(start_path)
+    except AnalysisException:
+        stored_rows(store).write.mode("overwrite").parquet(base_path)
+        offsets.ledger_of_group(ledger, group).write.mode("overwrite").parquet(start_path)
+        stored = spark.read.schema(LEDGER_SCHEMA).parquet(start_path)
+    start_offsets = stored_offsets_snapshot(spark, stored)
     sink = KpiMonitor(
         BatchStore(spark, f"{root}/store"),
         compact_every,
@@ -77,16 +84,15 @@ def start_monitor(
         base_path=base_path,
         prefix=prefix,
         client_factory=client_factory,
+        group=group,
     )
     pending = offsets.pending_messages(messages, start_offsets)
     query = kpi_stream.start(pending, sink, f"{root}/checkpoint", trigger)
     return query, sink
 
 
-def kpi_monitor_stream(
-    spark: SparkSession, tables_dir: str, group: str = MONITOR_GROUP, prefix: str = DEFAULT_PREFIX
-) -> DataFrame:
-    """The whole KPI store after the monitor consumed every message pending for ``group``."""
+def run_monitor(spark: SparkSession, tables_dir: str, group: str = MONITOR_GROUP, prefix: str = DEFAULT_PREFIX) -> KpiMonitor:
+    """Run a new monitor over every message pending for ``group``."""
     root = run_dir(spark, "kpi-monitor")
     query, sink = start_monitor(
         spark,
@@ -100,4 +106,19 @@ def kpi_monitor_stream(
         trigger={"availableNow": True},
     )
     query.awaitTermination()
-    return sink.final_store()
+    return sink
+
+
+def kpi_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole KPI store after the monitor consumed every pending message."""
+    return run_monitor(spark, tables_dir).final_store()
+
+
+def batch_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The offsets that each of the monitor's batches took from each partition."""
+    return run_monitor(spark, tables_dir).ranges().select("batch_id", *kpi_stream.RANGE_SCHEMA.fieldNames())
+
+
+def monitor_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pending messages that the monitor set aside instead of counting, with reasons."""
+    return run_monitor(spark, tables_dir).quarantine()

@@ -66,17 +66,17 @@ def write_key_value(rows: DataFrame, client_factory: Callable[[], Any], pipeline
     )
 
 
-def write_store_image(rows: DataFrame, path: str, prefix: str = DEFAULT_PREFIX) -> None:
+def write_store_image(rows: DataFrame, path: str, prefix: str = DEFAULT_PREFIX, whole: bool = False) -> None:
     """Overwrite the days present in ``rows`` in a Parquet image of the store partitioned by day.
 
     Dynamic partition overwrite replaces exactly the touched days, so writing the
-    same rows again leaves the image unchanged.
+    same rows again leaves the image unchanged.  With ``whole``, other days are removed.
     """
     (
         rows.select("kind", "key", "field", "value", key_day(prefix).alias("day"))
         .repartition("day")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy("day")
         .parquet(path)
     )

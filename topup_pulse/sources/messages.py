@@ -41,8 +41,11 @@ def read_message_stream(
 
 
 def read_table_message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``notify_log`` of a tables folder as a stream from its earliest message."""
-    return read_message_stream(spark, tables_dir, "notify_log*.parquet", max_files_per_trigger)
+    """``notify_log`` of a tables folder, a file or a folder of part files, as a stream from its earliest message.
+
+    The file source only takes a single file by a pattern, so the path is written as one.
+    """
+    return read_message_stream(spark, f"{tables_dir}/notify_log.parque[t]", max_files_per_trigger=max_files_per_trigger)
 
 
 def kafka_source_options(

@@ -23,7 +23,7 @@ class MessageCopies:
         self.store.initialise()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        if batch_id in self.store.committed or batch.isEmpty():
             return
         rows = self.store.fresh(batch.select(*MESSAGE_SCHEMA.fieldNames()), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
