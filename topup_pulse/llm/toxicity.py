@@ -63,8 +63,9 @@ def log_ratios(clean: np.ndarray, toxic: np.ndarray, totals: np.ndarray) -> tupl
 def fit(labelled: DataFrame, *, features: int = 4000, least_z: float = 3.0, l2: float = 1e-3) -> ToxicityModel:
     """Fit the classifier on ``labelled``, a bounded sample with ``text`` and ``label`` (1: toxic).
 
-    N-grams are counted in tasks; the ``features`` whose log-count ratio is surest, by ``least_z``
-    standard errors at least, enter the regression.  With no rows, or rows of one label only, the
+    N-grams are counted in tasks.  Those whose log-count ratio is ``least_z`` standard errors or
+    more from zero are ranked by that certainty times the ratio, and the first ``features`` enter
+    the regression: certainty alone would prefer n-grams that nearly every text holds.  With no rows, or rows of one label only, the
     model gives every text the smoothed share of toxic rows.  A null text counts as empty.
     """
     rows = stored(labelled.repartition(COUNT_TASKS), "toxicity-sample")
@@ -78,13 +79,13 @@ def fit(labelled: DataFrame, *, features: int = 4000, least_z: float = 3.0, l2:
         clean, toxic = (sum(np.frombuffer(x, np.int32) for x in table[c].to_pylist()) for c in ("clean", "toxic"))
         ratio, z = log_ratios(clean, toxic, totals)
         at = np.flatnonzero(np.abs(z) >= least_z)
-        return pa.table({"feature": at + table["block"][0].as_py(), "ratio": ratio[at], "z": np.abs(z[at])})
+        return pa.table({"feature": at + table["block"][0].as_py(), "ratio": ratio[at], "telling": np.abs(z[at] * ratio[at])})
 
     counted = rows.mapInArrow(_block_counts, "block int, clean binary, toxic binary")
     chosen = (
         counted.groupBy("block")
-        .applyInArrow(surest, "feature long, ratio double, z double")
-        .orderBy(F.desc("z"), "feature")
+        .applyInArrow(surest, "feature long, ratio double, telling double")
+        .orderBy(F.desc("telling"), "feature")
         .limit(features)
         .toArrow()
     )
