@@ -121,8 +121,10 @@ def search(vectors: DataFrame, queries: DataFrame, *, neighbours: int = 20, bits
     vector_blocks, query_blocks = max(1, usable.count() // BLOCK_ROWS), max(1, asked.count() // BLOCK_QUERIES)
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    stock = usable.withColumns({"v": block(vector_blocks), "q": every(query_blocks)})
-    asked = asked.withColumns({"q": block(query_blocks), "v": every(vector_blocks)})
+    # A given number of partitions: comparing takes long for its few bytes, by which Spark would else join partitions.
+    tasks = 2 * vector_blocks * query_blocks
+    stock = usable.withColumns({"v": block(vector_blocks), "q": every(query_blocks)}).repartition(tasks, "v", "q")
+    asked = asked.withColumns({"q": block(query_blocks), "v": every(vector_blocks)}).repartition(tasks, "v", "q")
 
     def compare(stock: pa.Table, asked: pa.Table) -> pa.Table:
         rows = _matrix(stock), _matrix(asked)
