@@ -76,11 +76,17 @@ def fit_coder(sample: np.ndarray, *, bits: int = 256, neighbours: int = 20, reca
     return Coder(centre, coder.rotation, int(np.quantile(np.concatenate(distances), recall)))
 
 
+def _words(codes: np.ndarray) -> np.ndarray:
+    """Codes as 64-bit words, filled up with zeros, so that distances take few steps."""
+    return np.ascontiguousarray(np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8)))).view(np.uint64)
+
+
 class ByteIndexes:
     """For each byte position of the codes, the rows that hold each value."""
 
     def __init__(self, codes: np.ndarray) -> None:
         self.codes = codes
+        self.words = _words(codes)
         self.rows = np.argsort(codes, axis=0, kind="stable").astype(np.int32)
         self.starts = np.array([np.searchsorted(codes[self.rows[:, p], p], np.arange(257)) for p in range(codes.shape[1])])
 
@@ -89,15 +95,14 @@ class ByteIndexes:
         share = radius // self.codes.shape[1]
         seen = np.zeros(len(self.codes), bool)
         for position, value in enumerate(code):
-            if share >= 8:
+            # Once half of the rows are candidates, checking the others too is cheaper than probing on.
+            if share >= 8 or 2 * np.count_nonzero(seen) > len(seen):
                 seen[:] = True
                 break
             for near in value ^ _BY_DISTANCE[: _WITHIN[share]]:
                 seen[self.rows[self.starts[position, near] : self.starts[position, int(near) + 1], position]] = True
-            if seen.all():
-                break
         found = np.flatnonzero(seen)
-        return found[np.bitwise_count(self.codes[found] ^ code).sum(1, dtype=np.int64) <= radius]
+        return found[np.bitwise_count(self.words[found] ^ _words(code[None])).sum(1, dtype=np.int64) <= radius]
 
 
 def search(vectors: DataFrame, queries: DataFrame, *, neighbours: int = 20, bits: int = 256) -> DataFrame:
