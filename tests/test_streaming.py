@@ -13,7 +13,7 @@ from topup_pulse.plans import jobs_sql
 from topup_pulse.plans.streams import start_monitor
 from topup_pulse.sources.dimensions import read_kpi_store, read_offset_ledger, read_province_dim
 from topup_pulse.sources.messages import read_message_stream
-from topup_pulse.streaming import kpi_stream
+from topup_pulse.streaming import batch_store, kpi_stream
 from topup_pulse.streaming.batch_store import BatchStore
 from topup_pulse.streaming.message_stream import MessageCopies
 from compare import duckdb_over, rows_of_duckdb, rows_of_spark
@@ -165,3 +165,24 @@ def test_message_stream_keeps_one_copy_across_compacted_batches(spark, odd, work
     kpi_stream.run_to_end(read_message_stream(spark, source, max_files_per_trigger=1), sink, f"{work}/checkpoint")
     assert sink.store.chunks == [1, 3]
     assert rows_of_spark(sink.messages()) == rows_of_spark(messages.distinct())
+
+
+def test_chunks_merge_in_levels_and_survive_a_restart(spark, work, monkeypatch):
+    monkeypatch.setattr(batch_store, "CHUNKS_PER_LEVEL", 2)
+    sink = kpi_stream.KpiDeltas(BatchStore(spark, f"{work}/store"), compact_every=1)
+    sink.prepare()
+    held = []
+    for batch_id, value in enumerate(GOLDEN[:5]):
+        sink(messages_df(spark, [value], start_offset=batch_id), batch_id)
+        held.append(sink.store.chunks)
+    # As in binary counting, 1, 2, 3, 4 and 5 batches need 1, 1, 2, 1 and 2 chunks.
+    assert held == [[0], [1], [1, 2], [3], [3, 4]]
+    again = kpi_stream.KpiDeltas(BatchStore(spark, f"{work}/store"))
+    again.prepare()
+    assert again.store.levels == {3: 2, 4: 0} and again.store.uncompacted() == []
+    # A replayed batch, and copies of merged messages in a new one, count nothing.
+    again(messages_df(spark, GOLDEN[:1]), 4)
+    again(messages_df(spark, GOLDEN[:5]), 5)
+    want = kpis.kpi_grain(parsing.order_facts(messages_df(spark, GOLDEN[:5])))
+    assert rows_of_spark(kpi_stream.grain_totals(again.deltas())) == rows_of_spark(want)
+    assert sorted((r.batch_id, r.from_offset, r.messages) for r in again.ranges().collect()) == [(i, i, 1) for i in range(5)] + [(5, 0, 5)]

@@ -116,7 +116,7 @@ def kpi_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offsets that each of the monitor's batches took from each partition."""
-    return run_monitor(spark, tables_dir).ranges().select("batch_id", *kpi_stream.RANGE_SCHEMA.fieldNames())
+    return run_monitor(spark, tables_dir).ranges()
 
 
 def monitor_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

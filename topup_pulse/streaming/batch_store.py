@@ -4,19 +4,20 @@ Layout under ``root``::
 
     seen/batch_id=N/        coordinates first counted by batch N
     <name>/batch_id=N/      any payload of batch N (per-batch sums, rows, offsets)
-    commits/batch_id=N/     marker written last; readers use committed batches only
-    <name>_chunks/chunk=K/  compacted payload of the committed batches up to K
-    compactions/chunk=K/    marker of a complete compaction up to batch K
+    commits/after=K/batch_id=N/   marker written last; readers use committed batches only
+    <name>_chunks/chunk=K/  payload of many committed batches, up to batch K
+    compactions/upto=K/     the chunks that hold everything up to batch K
 
-The ids of committed batches and of complete compactions are loaded once when the
-stream starts and kept on the driver, so readers open exactly the folders they need
-by path, never listing or joining the whole history.
+Compaction folds the batches since the previous one into a chunk per payload (sums are
+summed again, coordinates are sorted).  Chunks are merged in levels: every tenth chunk
+of a level takes the nine before it along into the next level.  A two-second trigger
+makes 43,200 batches a day, yet after years a reader opens a few dozen folders.
+A compaction that stops before its marker is ignored and redone, so it is idempotent
+like the batches.  Folders whose rows a later chunk holds are no longer read; they can
+be deleted while the stream is stopped.
 
-Compaction folds the batches since the previous compaction into one chunk per
-payload (sums are summed again, coordinates are clustered by partition and sorted by
-offset).  A two-second trigger makes 43,200 batches a day; compacting every few
-hundred batches keeps the number of folders a reader opens small.  A compaction that
-stops before its marker is ignored and redone, so it is idempotent like the batches.
+The driver keeps only the list of chunks and the ids of batches committed after them,
+so it opens exactly the folders it needs by path and never lists the whole history.
 
 A batch may meet copies of messages that an earlier batch already counted (the same
 coordinates delivered again).  Before writing, the batch's rows are anti-joined with
@@ -46,7 +47,10 @@ SEEN_SCHEMA = T.StructType(
     ]
 )
 COMMIT_SCHEMA = T.StructType([T.StructField("rows", T.LongType())])
-CHUNK_SCHEMA = T.StructType([T.StructField("first_batch", T.LongType())])
+CHUNK_SCHEMA = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("level", T.IntegerType())])
+
+# Chunks of one level that are merged into one of the next.
+CHUNKS_PER_LEVEL = 10
 
 
 class BatchStore:
@@ -55,43 +59,50 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Batches committed after the last compaction, and the level of each chunk by its last batch.
         self.committed: set[int] = set()
-        self.chunks: list[int] = []
+        self.levels: dict[int, int] = {}
 
     def path(self, name: str, batch_id: int | None = None) -> str:
         base = f"{self.root}/{name}"
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
-    def load_committed(self) -> set[int]:
-        """Read the ids of committed batches (one row per batch) into ``committed``; none before the first commit."""
+    def initialise(self) -> None:
+        """Load the chunks and the committed batches of an earlier run of the same stream, if any."""
+        self.levels, self.committed = {}, set()
+        marks = self._stored(self.path("compactions"), with_column(CHUNK_SCHEMA, "upto"))
+        if marks is not None:
+            last = marks.agg(F.max("upto")).first()[0]
+            self.levels = {r.chunk: r.level for r in marks.where(F.col("upto") == last).collect()}
+        commits = self._stored(self._commits(), with_batch_id(COMMIT_SCHEMA))
+        if commits is not None:
+            self.committed = {r.batch_id for r in commits.select("batch_id").collect()}
+
+    def _stored(self, path: str, schema: T.StructType) -> DataFrame | None:
+        """The table in ``path``, or None before anything was written there."""
         try:
-            ids = self.spark.read.schema(with_batch_id(COMMIT_SCHEMA)).parquet(self.path("commits")).select("batch_id")
-            self.committed = {int(r.batch_id) for r in ids.collect()}
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
-            self.committed = set()
-        return self.committed
+            return None
 
-    def load_chunks(self) -> list[int]:
-        """Read the last batch ids of complete compactions into ``chunks``."""
-        try:
-            marks = self.spark.read.schema(with_chunk(CHUNK_SCHEMA)).parquet(self.path("compactions")).select("chunk")
-            self.chunks = sorted(int(r.chunk) for r in marks.collect())
-        except AnalysisException:
-            self.chunks = []
-        return self.chunks
+    def _commits(self) -> str:
+        return f"{self.path('commits')}/after={self.compacted_upto}"
 
-    def initialise(self) -> None:
-        """Load the committed batches and compactions of an earlier run of the same stream, if any."""
-        self.load_committed()
-        self.load_chunks()
+    @property
+    def chunks(self) -> list[int]:
+        """The last batch of each chunk in use, in order."""
+        return sorted(self.levels)
 
     @property
     def compacted_upto(self) -> int:
-        return self.chunks[-1] if self.chunks else -1
+        return max(self.levels, default=-1)
 
-    def uncompacted(self, below: int | None = None) -> list[int]:
-        """Committed batches after the last compaction (and below ``below``)."""
-        return sorted(i for i in self.committed if i > self.compacted_upto and (below is None or i < below))
+    def is_committed(self, batch_id: int) -> bool:
+        return batch_id <= self.compacted_upto or batch_id in self.committed
+
+    def uncompacted(self) -> list[int]:
+        """Committed batches after the last compaction."""
+        return sorted(self.committed)
 
     def _batches(self, name: str, schema: T.StructType, ids: list[int]) -> DataFrame:
         if not ids:
@@ -99,10 +110,9 @@ class BatchStore:
         paths = [self.path(name, i) for i in ids]
         return self.spark.read.schema(with_batch_id(schema)).option("basePath", self.path(name)).parquet(*paths)
 
-    def _chunks(self, name: str, schema: T.StructType) -> DataFrame:
-        paths = [f"{self.path(name)}_chunks/chunk={k}" for k in self.chunks]
-        chunked = self.spark.read.schema(with_chunk(schema)).option("basePath", f"{self.path(name)}_chunks")
-        return chunked.parquet(*paths).withColumnRenamed("chunk", "batch_id")
+    def _chunks(self, name: str, schema: T.StructType, chunks: list[int]) -> DataFrame:
+        paths = [f"{self.path(name)}_chunks/chunk={k}" for k in chunks]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def fresh(self, rows: DataFrame, batch_id: int, span: list | None = None) -> DataFrame:
         """``rows`` without copies: one per coordinates, and none counted by an earlier committed batch.
@@ -112,8 +122,7 @@ class BatchStore:
         collected here when the caller has not already done so.
         """
         unique = rows.distinct()
-        earlier_batches = sorted(i for i in self.committed if i < batch_id)
-        if not earlier_batches:
+        if not self.levels and not self.committed - {batch_id}:
             return unique
         if span is None:
             span = unique.groupBy("topic", "partition").agg(
@@ -128,10 +137,7 @@ class BatchStore:
             span,
             F.lit(False),
         )
-        earlier = self._batches("seen", SEEN_SCHEMA, self.uncompacted(below=batch_id))
-        if self.chunks and batch_id > self.compacted_upto:
-            earlier = self._chunks("seen", SEEN_SCHEMA).unionByName(earlier)
-        earlier = earlier.where(overlap).select(*COORDINATES)
+        earlier = self._held("seen", SEEN_SCHEMA, [i for i in self.uncompacted() if i < batch_id], self.chunks).where(overlap)
         return unique.join(earlier, list(COORDINATES), "left_anti")
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
@@ -143,50 +149,50 @@ class BatchStore:
     def commit(self, batch_id: int, rows: int = 0) -> None:
         """Mark batch ``batch_id`` complete; written after all its outputs."""
         marker = self.spark.createDataFrame([(int(rows),)], COMMIT_SCHEMA)
-        marker.write.mode("overwrite").parquet(self.path("commits", batch_id))
+        marker.write.mode("overwrite").parquet(f"{self._commits()}/batch_id={batch_id}")
         self.committed.add(int(batch_id))
 
-    def read(self, name: str, schema: T.StructType, compacted: bool = False) -> DataFrame:
-        """Payload ``name`` of all committed batches, with its ``batch_id``.
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        """Payload ``name`` of all committed batches."""
+        return self._held(name, schema, self.uncompacted(), self.chunks)
 
-        With ``compacted``, the payload is kept in compaction chunks up to the last
-        compaction (``batch_id`` is then the chunk's last batch) and in batch folders after it.
-        """
-        if not compacted or not self.chunks:
-            return self._batches(name, schema, sorted(self.committed))
-        return self._chunks(name, schema).unionByName(self._batches(name, schema, self.uncompacted()))
+    def _held(self, name: str, schema: T.StructType, batches: list[int], chunks: list[int]) -> DataFrame:
+        rows = self._batches(name, schema, batches).select(*schema.fieldNames())
+        return self._chunks(name, schema, chunks).unionByName(rows) if chunks else rows
 
     def compact(self, merges: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]]) -> None:
-        """Fold the committed batches since the last compaction into one chunk per payload.
+        """Fold the committed batches since the last compaction, and full levels of chunks, into one chunk per payload.
 
         ``merges`` maps a payload name to its schema and to the function that merges
         rows of many batches (for example summing per-batch sums).  Coordinates of
-        ``seen`` are always compacted, clustered by partition and sorted by offset.
+        ``seen`` are always compacted, sorted so that a range of offsets is in few files.
         """
         batches = self.uncompacted()
         if not batches:
             return
-        upto = batches[-1]
-        tables = {"seen": (SEEN_SCHEMA, _cluster_coordinates), **merges}
+        upto, level, merged = batches[-1], 0, []
+        while len(full := [k for k in self.chunks if self.levels[k] == level]) >= CHUNKS_PER_LEVEL - 1:
+            merged, level = full + merged, level + 1
+        tables = {"seen": (SEEN_SCHEMA, _sorted_coordinates), **merges}
         for name, (schema, merge) in tables.items():
-            rows = merge(self._batches(name, schema, batches).drop("batch_id"))
+            rows = merge(self._held(name, schema, batches, merged))
             rows.write.mode("overwrite").parquet(f"{self.path(name)}_chunks/chunk={upto}")
-        marker = self.spark.createDataFrame([(batches[0],)], CHUNK_SCHEMA)
-        marker.write.mode("overwrite").parquet(f"{self.path('compactions')}/chunk={upto}")
-        self.chunks.append(upto)
+        levels = {k: v for k, v in self.levels.items() if k not in merged} | {upto: level}
+        marker = self.spark.createDataFrame(list(levels.items()), CHUNK_SCHEMA).coalesce(1)
+        marker.write.mode("overwrite").parquet(f"{self.path('compactions')}/upto={upto}")
+        self.levels, self.committed = levels, set()
 
 
-def _cluster_coordinates(rows: DataFrame) -> DataFrame:
-    return rows.repartition("topic", "partition").sortWithinPartitions(*COORDINATES)
+def _sorted_coordinates(rows: DataFrame) -> DataFrame:
+    """Ranges of offsets, so that a busy partition is shared by many tasks."""
+    return rows.repartitionByRange(*COORDINATES).sortWithinPartitions(*COORDINATES)
 
 
-def with_chunk(schema: T.StructType) -> T.StructType:
-    """``schema`` with a trailing ``chunk`` partition column."""
-    return T.StructType(list(schema.fields) + [T.StructField("chunk", T.LongType())])
+def with_column(schema: T.StructType, name: str) -> T.StructType:
+    """``schema`` with a trailing partition column of whole numbers."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, T.LongType())])
 
 
 def with_batch_id(schema: T.StructType) -> T.StructType:
     """``schema`` with a trailing ``batch_id`` partition column."""
-    if "batch_id" in schema.fieldNames():
-        return schema
-    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    return with_column(schema, "batch_id")

@@ -35,6 +35,7 @@ DELTA_SCHEMA = T.StructType(
 
 RANGE_SCHEMA = T.StructType(
     [
+        T.StructField("batch", T.LongType()),
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
         T.StructField("from_offset", T.LongType()),
@@ -66,14 +67,15 @@ class KpiDeltas:
     compact_every: int = COMPACT_EVERY
 
     def compactions(self) -> dict:
-        """Payloads folded by compaction: deltas are summed again at the finest grain, rejects kept together."""
-        return {"deltas": (DELTA_SCHEMA, kpis.kpi_grain), "rejects": (REJECT_SCHEMA, lambda rows: rows)}
+        """Payloads folded by compaction: deltas are summed again at the finest grain, rejects and ranges kept together."""
+        together = lambda rows: rows
+        return {"deltas": (DELTA_SCHEMA, kpis.kpi_grain), "rejects": (REJECT_SCHEMA, together), "ranges": (RANGE_SCHEMA, together)}
 
     def prepare(self) -> None:
         self.store.initialise()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.store.committed:
+        if self.store.is_committed(batch_id):
             return
         # Parse once and keep only the narrow outcome rows: they give the facts, the
         # consumed offsets and the rejects, and hold the text of rejects only.
@@ -89,7 +91,7 @@ class KpiDeltas:
             new = self.store.fresh(counted, batch_id, span).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 facts = facts_of_outcomes(new)
-                ranges = self.store.spark.createDataFrame([tuple(r) for r in span], RANGE_SCHEMA)
+                ranges = self.store.spark.createDataFrame([(batch_id, *r) for r in span], RANGE_SCHEMA)
                 *_, days = run_together(
                     lambda: self.store.write("deltas", kpis.kpi_grain(facts), batch_id),
                     lambda: self.store.write("rejects", rejects_of_outcomes(new), batch_id),
@@ -114,14 +116,15 @@ class KpiDeltas:
         """
 
     def deltas(self) -> DataFrame:
-        return self.store.read("deltas", DELTA_SCHEMA, compacted=True).drop("batch_id")
+        return self.store.read("deltas", DELTA_SCHEMA)
 
     def quarantine(self) -> DataFrame:
         """Messages set aside instead of counted, each once, with the first reason that applies."""
-        return self.store.read("rejects", REJECT_SCHEMA, compacted=True).drop("batch_id")
+        return self.store.read("rejects", REJECT_SCHEMA)
 
     def ranges(self) -> DataFrame:
-        return self.store.read("ranges", RANGE_SCHEMA)
+        """The offsets that each batch took from each partition."""
+        return self.store.read("ranges", RANGE_SCHEMA).withColumnRenamed("batch", "batch_id")
 
 
 def start(

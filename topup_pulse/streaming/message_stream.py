@@ -23,7 +23,7 @@ class MessageCopies:
         self.store.initialise()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self.store.committed or batch.isEmpty():
+        if self.store.is_committed(batch_id) or batch.isEmpty():
             return
         rows = self.store.fresh(batch.select(*MESSAGE_SCHEMA.fieldNames()), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -36,7 +36,7 @@ class MessageCopies:
             rows.unpersist()
 
     def messages(self) -> DataFrame:
-        return self.store.read("messages", MESSAGE_SCHEMA, compacted=True).drop("batch_id")
+        return self.store.read("messages", MESSAGE_SCHEMA)
 
 
 def _as_is(rows: DataFrame) -> DataFrame:
