@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from topup_pulse.operators import parsing
 from topup_pulse.plans import jobs
-from topup_pulse.plans.streams import kpi_stream_job, message_stream, start_monitor
+from topup_pulse.plans.streams import kpi_stream_job, message_stream, monitor_handover, start_monitor
 from topup_pulse.sources.dimensions import read_kpi_store
 from topup_pulse.streaming import ingest_stream
 from compare import rows_of_spark
@@ -82,6 +82,33 @@ def test_a_new_monitor_continues_from_published_store_and_offsets(spark, tables)
     assert rows_of_spark(new.final_store()) == rows_of_spark(old.final_store())
 
 
+@pytest.mark.parametrize("share", [0.0, 0.3, 1.0])
+def test_handover_may_fall_anywhere(spark, tables, share):
+    rows = monitor_handover(spark, tables, share=share)
+    assert _total(rows) == 106
+    assert [tuple(r) for r in rows.where("key like '%-kpi-monitor'").collect()] == [("hash", f"{TOPIC}-kpi-monitor", "0", 10)]
+
+
+def test_repair_counts_committed_messages_again(spark, tables):
+    # Six messages are committed; the stored day holds 100 orders and a region that no message names.
+    spark.createDataFrame([("kpi-monitor", TOPIC, 0, 6)], LEDGER).write.mode("append").parquet(f"{tables}/offset_ledger.parquet")
+    spark.createDataFrame([("kpi:20181012:total", "hash", "Nowhere", "3")], STORE).write.mode("append").parquet(f"{tables}/kpi_store.parquet")
+    out = f"{tables}/repair"
+    repaired = jobs.kpi_store_repair(spark, tables, first_day="20181012", output_dir=out)
+    assert (_total(repaired), _total(repaired, "20170101")) == (5, 7)
+    changes = {(r.change, r.key, r.field): (r.old_value, r.new_value) for r in spark.read.parquet(f"{out}/changes").collect()}
+    assert changes["changed", "kpi:20181012", "total"] == (100, 5)
+    assert changes["removed", "kpi:20181012:total", "Nowhere"] == (3, None)
+    assert changes["added", "kpi:20181012", "success"] == (None, 3)
+    repaired.select(F.col("key").alias("redis_key"), "kind", "field", F.col("value").cast("string").alias("value")).write.parquet(f"{out}/kpi_store.parquet")
+    for name in ("notify_log", "province_map", "offset_ledger"):
+        spark.read.parquet(f"{tables}/{name}.parquet").write.parquet(f"{out}/{name}.parquet")
+    again = jobs.kpi_store_repair(spark, out, first_day="20181012", output_dir=f"{out}/again")
+    assert rows_of_spark(again) == rows_of_spark(repaired)
+    assert spark.read.parquet(f"{out}/again/changes").count() == 0
+    assert jobs.kpi_store_repair(spark, tables, first_day="20190101").count() == 3
+
+
 def test_monitor_keeps_rejects_and_ranges(spark, work):
     values = [GOLDEN[0], "not json", None, recharge(fee="abc"), GOLDEN[3]]
     messages_df(spark, values).write.parquet(f"{work}/notify_log.parquet")

@@ -15,6 +15,8 @@ JOBS = {
     "running_totals": streams.running_totals,
     "message_stream": streams.message_stream,
     "kpi_monitor_stream": streams.kpi_monitor_stream,
+    "kpi_store_repair": jobs.kpi_store_repair,
+    "monitor_handover": streams.monitor_handover,
 }
 
 

@@ -12,9 +12,9 @@ from pyspark import cloudpickle
 from topup_pulse.operators import offsets
 from topup_pulse.operators.ingest import ingest_rows
 from topup_pulse.plans import jobs
-from topup_pulse.sinks.kv_store import write_key_value
+from topup_pulse.sinks.kv_store import apply_changes, write_key_value
 from topup_pulse.sinks.landing import land_messages
-from topup_pulse.sinks.transactional import SQLITE_SCHEMA, _windows, copy_with_offsets
+from topup_pulse.sinks.transactional import SQLITE_LOG_SCHEMA, SQLITE_SCHEMA, _windows, copy_with_offsets
 from topup_pulse.sources.dimensions import read_kpi_store, read_offset_ledger, read_province_dim
 from topup_pulse.sources.messages import read_messages
 from compare import rows_of_spark
@@ -84,6 +84,15 @@ def test_a_backlog_is_copied_in_short_transactions(spark):
     copy_with_offsets(batch, partial(sqlite3.connect, path, timeout=60), "g", window_rows=4)
     inserted, stored = _rows(path)
     assert [r[2] for r in inserted] == list(range(25)) and stored == [("recharge-notify", 0, 25, "g")]
+    with sqlite3.connect(path) as con:
+        con.execute(SQLITE_LOG_SCHEMA.format(log="t_batches"))
+    more = ingest_rows(messages_df(spark, [str(i) for i in range(31)]))
+    for _ in range(2):
+        copy_with_offsets(more, partial(sqlite3.connect, path, timeout=60), "g", window_rows=4, log_table="t_batches")
+    with sqlite3.connect(path) as con:
+        log = con.execute("SELECT part, batch_no, from_offset, until_offset, messages FROM t_batches ORDER BY batch_no").fetchall()
+    # The windows start at the first row; of the seventh, 25 to 27 are new.
+    assert log == [(0, 1, 25, 28, 3), (0, 2, 28, 31, 3)]
     windows = [(topic, part, len(rows)) for topic, part, rows in _windows(batch.orderBy("offset").collect(), 10)]
     assert windows == [("recharge-notify", 0, 10), ("recharge-notify", 0, 10), ("recharge-notify", 0, 5)]
 
@@ -113,6 +122,9 @@ class FileClient:
         for member, score in mapping.items():
             self.commands.append(("zset", key, member, str(score)))
 
+    def hdel(self, key, field):
+        self.con.execute("DELETE FROM kv WHERE kind = 'hash' AND key = ? AND field = ?", (key, field))
+
     def execute(self):
         self.con.executemany("INSERT OR REPLACE INTO kv VALUES (?, ?, ?, ?)", self.commands)
         self.con.commit()
@@ -140,6 +152,20 @@ def test_key_value_writes_are_idempotent(spark, sf0001):
     assert first == second and len(first) == rows.count()
 
 
+def test_repaired_fields_are_set_and_removed(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="kv-test-"), "kv.sqlite")
+    with sqlite3.connect(path) as con:
+        con.execute("CREATE TABLE kv (kind TEXT, key TEXT, field TEXT, value TEXT, PRIMARY KEY (kind, key, field))")
+        con.execute("INSERT INTO kv VALUES ('hash', 'kpi:20181012', 'total', '9'), ('hash', 'kpi:20181012', 'old', '1')")
+    changes = spark.sql(
+        "SELECT * FROM VALUES ('changed', 'total', 9, 5), ('removed', 'old', 1, NULL), ('added', 'new', NULL, 2) "
+        "AS t(change, field, old_value, new_value)"
+    ).selectExpr("change", "'hash' AS kind", "'kpi:20181012' AS key", "field", "CAST(new_value AS DECIMAL(38,4)) AS new_value")
+    apply_changes(changes, partial(_client, path))
+    with sqlite3.connect(path) as con:
+        assert con.execute("SELECT field, value FROM kv ORDER BY 1").fetchall() == [("new", "2"), ("total", "5")]
+
+
 def test_second_merge_changes_nothing(spark, odd):
     messages = read_messages(spark, odd)
     provinces = read_province_dim(spark, odd)

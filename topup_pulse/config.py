@@ -49,6 +49,9 @@ MONITOR_GROUP = "kpi-monitor"
 BACKFILL_GROUP = "kpi-backfill"
 INGEST_GROUP = "wc-ingest"
 
+# First request day whose messages the topic still holds in full; set it to what your broker keeps.
+FIRST_FULL_DAY = "20260501"
+
 # Default number of regions in the leaderboard report.
 TOP_N = 10
 

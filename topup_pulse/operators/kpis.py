@@ -91,6 +91,27 @@ def province_names(facts: DataFrame, provinces: DataFrame) -> DataFrame:
     )
 
 
+def failure_breakdown(facts: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Failed orders per day, hour, region name and result code, with their share of the region's orders.
+
+    ``facts`` carry ``bussinessRst``, compared exactly; missing codes form one group.  The
+    facts are summed per code first, so the window adds up a few sums for each region and hour.
+    """
+    sums = facts.groupBy("day", "hour", "province_code", F.col("bussinessRst").alias("result_code")).agg(
+        _sum_long("total"), _sum_long("success")
+    )
+    named = (
+        with_province(sums, provinces)
+        .groupBy("day", "hour", "province", "result_code")
+        .agg((F.sum("total") - F.sum("success")).cast("bigint").alias("failures"), _sum_long("total"))
+    )
+    region = Window.partitionBy("day", "hour", "province")
+    counted = named.withColumn("orders", F.sum("total").over(region)).where(F.col("failures") > 0)
+    return counted.select(
+        "day", "hour", "province", "result_code", "failures", "orders", ratio("failures", "orders").alias("failure_rate")
+    )
+
+
 def daily_success_rate(daily: DataFrame) -> DataFrame:
     return daily.select("day", ratio("success", "total").alias("success_rate"))
 

@@ -41,6 +41,12 @@ def pending_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.where(keep).drop("next_offset")
 
 
+def committed_messages(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Messages below the stored next offset of their partition: all that are not pending."""
+    joined = messages.join(stored.select("topic", "partition", "next_offset"), ["topic", "partition"])
+    return joined.where(F.col("offset") < F.col("next_offset")).drop("next_offset")
+
+
 def ledger_of_group(ledger: DataFrame, group: str) -> DataFrame:
     """The monitor ledger's rows of one group as ``(topic, partition, next_offset)``."""
     rows = ledger.where(F.col("group_id") == F.lit(group))

@@ -180,6 +180,45 @@ def rows_of_days(store_rows: DataFrame, days: DataFrame, prefix: str = DEFAULT_P
     return tagged.join(wanted, "_day", "left_semi").drop("_day")
 
 
+def without_days(store_rows: DataFrame, days: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The store rows that :func:`rows_of_days` leaves out."""
+    day = F.when(F.col("key").startswith(F.lit(prefix + ":")), key_day(prefix))
+    unwanted = days.select(F.col("day").alias("_day")).distinct()
+    return store_rows.withColumn("_day", day).join(unwanted, "_day", "left_anti").drop("_day")
+
+
+def store_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``(change, kind, key, field, old_value, new_value)`` of every field that differs between two stores."""
+    keys = ["kind", "key", "field"]
+    before = old.select(*keys, F.col("value").alias("old_value"), F.lit(True).alias("_old"))
+    after = new.select(*keys, F.col("value").alias("new_value"), F.lit(True).alias("_new"))
+    change = (
+        F.when(F.col("_old").isNull(), F.lit("added"))
+        .when(F.col("_new").isNull(), F.lit("removed"))
+        .when(~F.col("old_value").eqNullSafe(F.col("new_value")), F.lit("changed"))
+    )
+    both = before.join(after, keys, "full_outer").withColumn("change", change)
+    return both.where(F.col("change").isNotNull()).select("change", *keys, "old_value", "new_value")
+
+
+def published_offsets(ledger: DataFrame, group: str) -> DataFrame:
+    """A group's committed offsets as rows of the key-value store, beside the KPIs."""
+    rows = serve_offsets(ledger, group)
+    return rows.select(F.lit("hash").alias("kind"), "key", "field", F.col("value").cast(STORE_VALUE).alias("value"))
+
+
+def ledger_of_published(store_rows: DataFrame, group: str) -> DataFrame:
+    """The offset ledger that :func:`published_offsets` laid out, found again among all store rows."""
+    suffix = f"-{group}"
+    rows = store_rows.where((F.col("kind") == F.lit("hash")) & F.col("key").endswith(suffix))
+    return rows.select(
+        F.lit(group).alias("group_id"),
+        F.expr(f"left(key, length(key) - {len(suffix)})").alias("topic"),
+        F.col("field").cast("int").alias("partition"),
+        F.col("value").cast("bigint").alias("until_offset"),
+    )
+
+
 def store_daily_overview(view: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The daily overview as store readers compute it from the ``<prefix>:<day>`` hashes."""
     daily_hash = view.where((F.col("kind") == F.lit("hash")) & (F.col("key") == F.concat(F.lit(prefix + ":"), F.col("day"))))

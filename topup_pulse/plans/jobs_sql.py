@@ -4,7 +4,7 @@ A stream's final result equals a batch query over all its messages, so the strea
 share these statements with the batch jobs.
 """
 
-from topup_pulse.plans.reports_sql import KPI_STORE_VIEW_SQL, SERVE_ALL_BODY, prelude
+from topup_pulse.plans.reports_sql import KPI_STORE_VIEW_SQL, SERVE_ALL_BODY, SERVE_OFFSETS_SQL, prelude
 
 
 def _pending(ledger_group: str) -> str:
@@ -41,6 +41,24 @@ SELECT * FROM merged m
 WHERE EXISTS (SELECT 1 FROM facts f WHERE m.key = 'kpi:' || f.day OR starts_with(m.key, 'kpi:' || f.day || ':'))
 """
 
+MONITOR_HANDOVER_SQL = f"""
+SELECT * FROM ({KPI_MONITOR_STREAM_SQL})
+UNION ALL SELECT 'hash', key, field, CAST(value AS DECIMAL(38,4)) FROM ({SERVE_OFFSETS_SQL})
+"""
+
+_COMMITTED = """(
+  SELECT m.* FROM notify_log m JOIN offset_ledger l ON m.topic = l.topic AND m."partition" = l."partition"
+  WHERE l.group_id = 'kpi-monitor' AND m."offset" < l.until_offset
+)"""
+
+KPI_STORE_REPAIR_SQL = prelude(_COMMITTED) + f""",
+counted AS (SELECT * FROM ({SERVE_ALL_BODY}) WHERE substr(key, 5, 8) >= '20260501')
+SELECT * FROM counted
+UNION ALL
+SELECT kind, key, field, value FROM ({KPI_STORE_VIEW_SQL})
+WHERE NOT starts_with(key, 'kpi:') OR substr(key, 5, 8) NOT IN (SELECT substr(key, 5, 8) FROM counted)
+"""
+
 KPI_STREAM_SQL = prelude() + """
 SELECT day, hour, minute, province_code, CAST(sum(total) AS BIGINT) AS total, CAST(sum(success) AS BIGINT) AS success,
        CAST(sum(money) AS DECIMAL(38,4)) AS money, CAST(sum(latency_ms) AS BIGINT) AS latency_ms

@@ -144,6 +144,11 @@ def province_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.province_names(_facts(spark, tables_dir), read_province_dim(spark, tables_dir))
 
 
+def failure_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When, where and why recharges fail: failed orders per hour, region and result code."""
+    return kpis.failure_breakdown(_facts(spark, tables_dir, ("bussinessRst",)), read_province_dim(spark, tables_dir))
+
+
 def daily_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.daily_success_rate(daily_kpis(spark, tables_dir))
 

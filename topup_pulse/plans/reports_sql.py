@@ -220,6 +220,18 @@ LEFT JOIN (SELECT day, CAST(sum(success) AS BIGINT) AS minute_success,
                   CAST(sum(money) AS DECIMAL(38,4)) AS minute_money FROM minutes GROUP BY day) m ON d.day = m.day
 """
 
+FAILURE_BREAKDOWN_SQL = PRELUDE_SQL + """,
+coded AS (
+  SELECT substr(o.requestId, 1, 8) AS day, substr(o.requestId, 9, 2) AS hour,
+         coalesce(p.province, 'UNKNOWN') AS province, o.bussinessRst AS result_code, o.ok
+  FROM outcomes o LEFT JOIN province_map p ON o.provinceCode = p.province_code WHERE o.outcome = 'fact'
+),
+regions AS (SELECT day, hour, province, count(*) AS orders FROM coded GROUP BY ALL)
+SELECT c.day, c.hour, c.province, c.result_code, count(*) AS failures, r.orders, count(*) / r.orders AS failure_rate
+FROM coded c JOIN regions r ON c.day = r.day AND c.hour = r.hour AND c.province = r.province
+WHERE NOT c.ok GROUP BY c.day, c.hour, c.province, c.result_code, r.orders
+"""
+
 SERVE_DAILY_BODY = """
 SELECT 'hash' AS kind, 'kpi:' || day AS key, 'total' AS field, CAST(total AS DECIMAL(38,4)) AS value FROM daily
 UNION ALL SELECT 'hash', 'kpi:' || day, 'success', CAST(success AS DECIMAL(38,4)) FROM daily

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topup_pulse.config import DEFAULT_PREFIX, MONITOR_GROUP
-from topup_pulse.operators import offsets
+from topup_pulse.operators import offsets, serving
 from topup_pulse.plans.jobs import stored_rows
 from topup_pulse.session import run_dir
 from topup_pulse.sources.dimensions import read_kpi_store, read_offset_ledger, read_province_dim
-from topup_pulse.sources.messages import read_table_message_stream
+from topup_pulse.sources.messages import read_messages, read_table_message_stream
 from topup_pulse.streaming import kpi_stream
 from topup_pulse.streaming.batch_store import BatchStore
 from topup_pulse.streaming.message_stream import MessageCopies
@@ -91,14 +92,29 @@ def start_monitor(
     return query, sink
 
 
-def run_monitor(spark: SparkSession, tables_dir: str, group: str = MONITOR_GROUP, prefix: str = DEFAULT_PREFIX) -> KpiMonitor:
-    """Run a new monitor over every message pending for ``group``."""
+def run_monitor(
+    spark: SparkSession,
+    tables_dir: str,
+    group: str = MONITOR_GROUP,
+    prefix: str = DEFAULT_PREFIX,
+    messages: DataFrame | None = None,
+    published: DataFrame | None = None,
+) -> KpiMonitor:
+    """Run a new monitor over every message pending for ``group``.
+
+    It reads the stream ``messages``, by default the whole topic, and starts from the
+    tables' KPI store and offsets, or from the key-value store rows ``published`` by another monitor.
+    """
+    ledger, store = read_offset_ledger(spark, tables_dir), read_kpi_store(spark, tables_dir)
+    if published is not None:
+        ledger = serving.ledger_of_published(published, group)
+        store = published.select(F.col("key").alias("redis_key"), "kind", "field", F.col("value").cast("string").alias("value"))
     root = run_dir(spark, "kpi-monitor")
     query, sink = start_monitor(
         spark,
-        read_table_message_stream(spark, tables_dir),
-        read_offset_ledger(spark, tables_dir),
-        read_kpi_store(spark, tables_dir),
+        read_table_message_stream(spark, tables_dir) if messages is None else messages,
+        ledger,
+        store,
         read_province_dim(spark, tables_dir),
         root,
         group,
@@ -114,6 +130,22 @@ def kpi_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_monitor(spark, tables_dir).final_store()
 
 
+def monitor_handover(spark: SparkSession, tables_dir: str, group: str = MONITOR_GROUP, share: float = 0.5) -> DataFrame:
+    """The key-value store after one monitor took over from another in the middle of the topic.
+
+    The first monitor consumes about ``share`` of each partition's pending offsets, publishes
+    the KPIs and its next offsets and ends.  The second knows only what was published and consumes the rest.
+    """
+    ledger = offsets.ledger_of_group(read_offset_ledger(spark, tables_dir), group)
+    pending = offsets.offset_ranges(offsets.pending_messages(read_messages(spark, tables_dir), ledger))
+    taken = F.floor((F.col("until_offset") - F.col("from_offset")) * F.lit(share))
+    stops = stored_offsets_snapshot(spark, pending.withColumn("next_offset", F.col("from_offset") + taken))
+    first_part = offsets.committed_messages(read_table_message_stream(spark, tables_dir), stops)
+    path = f"{run_dir(spark, 'monitor-handover')}/published"
+    run_monitor(spark, tables_dir, group, messages=first_part).published().write.parquet(path)
+    return run_monitor(spark, tables_dir, group, published=spark.read.parquet(path)).published()
+
+
 def batch_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The offsets that each of the monitor's batches took from each partition."""
     return run_monitor(spark, tables_dir).ranges()

@@ -16,6 +16,7 @@ from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topup_pulse.config import DEFAULT_PREFIX
 from topup_pulse.operators.serving import key_day
@@ -39,7 +40,9 @@ def _send_partition(rows: Iterable, client_factory: Callable[[], Any], pipeline_
     pipe = client.pipeline(transaction=False)
     pending = 0
     for row in rows:
-        if row.kind == "zset":
+        if getattr(row, "change", None) == "removed":
+            (pipe.zrem if row.kind == "zset" else pipe.hdel)(row.key, row.field)
+        elif row.kind == "zset":
             pipe.zadd(row.key, {row.field: float(row.value)})
         else:
             pipe.hset(row.key, row.field, _value_text(row.value))
@@ -66,6 +69,16 @@ def write_key_value(rows: DataFrame, client_factory: Callable[[], Any], pipeline
     )
 
 
+def apply_changes(changes: DataFrame, client_factory: Callable[[], Any], pipeline_size: int = PIPELINE_SIZE) -> None:
+    """Bring the fields of ``changes`` to their ``new_value``; those marked ``removed`` are deleted.
+
+    The client's pipeline also offers ``hdel`` and ``zrem``.
+    """
+    changes.select("change", "kind", "key", "field", F.col("new_value").alias("value")).foreachPartition(
+        partial(_send_partition, client_factory=client_factory, pipeline_size=pipeline_size)
+    )
+
+
 def write_store_image(rows: DataFrame, path: str, prefix: str = DEFAULT_PREFIX, whole: bool = False) -> None:
     """Overwrite the days present in ``rows`` in a Parquet image of the store partitioned by day.
 
