@@ -139,3 +139,27 @@ def test_neighbours_equal_brute_force(spark, monkeypatch):
     few = ann.search(vectors.where("vec_id < 3"), vectors.where("vec_id = 0")).collect()
     assert len(few) == 2
     assert ann.search(vectors.limit(0), vectors).count() == 0
+
+
+def test_vectors_that_stand_apart_get_all_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(ann, "BLOCK_ROWS", 500)
+    draw = np.random.default_rng(2)
+    centres = np.repeat(draw.standard_normal((39, 24)), 40, axis=0)
+    x = np.vstack([centres + 0.01 * draw.standard_normal(centres.shape), draw.standard_normal((10, 24))])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in ann.search(vectors, vectors.where("vec_id >= 1560 or vec_id % 100 = 0")).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert {q: len(near) for q, near in found.items()} == {q: 20 for q in (*range(0, 1560, 100), *range(1560, 1570))}
+    for query in range(1560, 1570):
+        score = x @ x[query]
+        score[query] = -np.inf
+        assert len(set(found[query]) & set(np.argsort(-score)[:20].tolist())) >= 18
+
+
+def test_small_tables_return_all_candidates(spark):
+    x = np.random.default_rng(3).standard_normal((10, 24))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    pairs = {(r.query_id, r.vec_id) for r in ann.search(vectors, vectors).collect()}
+    assert pairs == {(a, b) for a in range(10) for b in range(10) if a != b}

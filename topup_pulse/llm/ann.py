@@ -4,7 +4,8 @@ A rotation learned from a sample turns each vector into a binary code whose Hamm
 the angles between vectors.  Codes are cut into bytes, and each byte position has its own index.  If
 two codes differ in at most ``r`` bits, then in some byte they differ in at most ``r / bytes``, so
 probing the near values of every byte finds all codes within the radius.  Those are ranked again by
-the inner product of the original vectors.
+the inner product of the original vectors.  Where a block of vectors has too few codes within a
+query's radius, as for a vector far from all clusters, the query is compared with the whole block.
 """
 
 from __future__ import annotations
@@ -112,7 +113,8 @@ def search(vectors: DataFrame, queries: DataFrame, *, neighbours: int = 20, bits
     product in double precision, ties go to the smaller id, and a row is never its own neighbour.
     Vectors that are null, all zero, or hold a null or a number that is not finite take no part, nor
     do vectors of another length than the most.  Every vector is indexed, and every query is
-    compared with every block of vectors; the coder alone is fitted on a sample.
+    compared with every block of vectors; the coder alone is fitted on a sample.  Every query gets
+    ``neighbours`` rows, or all candidates if there are fewer.
     """
     usable = _usable(vectors)
     length = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -140,6 +142,8 @@ def search(vectors: DataFrame, queries: DataFrame, *, neighbours: int = 20, bits
             for query_id, query, code in zip(query_ids, rows[1], codes):
                 near = index.within(code, coder.radius)
                 near = near[ids[near] != query_id]
+                if len(near) < neighbours:
+                    near = np.flatnonzero(ids != query_id)
                 score = rows[0][near] @ query
                 best = np.lexsort((ids[near], -score))[:neighbours]
                 found.append((np.full(len(best), query_id), ids[near][best], score[best]))
