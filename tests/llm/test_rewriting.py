@@ -45,6 +45,39 @@ def test_surrogates_keep_kind_form_and_identity(spark):
     assert pii.replace_personal_data(docs.limit(0), "test key").count() == 0
 
 
+def test_persons_are_found_by_any_common_name_and_surname(spark):
+    # All persons are made up for the test.
+    names = ["Mary Jones", "Anna McDonald", "Anna O'Brien", "Anna Smith-Jones", "Anna Maria Keller", "John F. Weaver", "Jean-Pierre Dupont",
+             "Greta van der Berg", "Luis Ortega Márquez", "PETER WAGNER", "Ксения Орлова", "Фёдор Ильич Белов"]
+    docs = spark.createDataFrame([(i, f"Then {name} said so.") for i, name in enumerate(names)], "doc_id long, text string")
+    for r in pii.replace_personal_data(docs, "test key").collect():
+        assert r.replaced == 1 and re.fullmatch(r"Then \w+ \w+ said so\.", r.text), r
+        assert not any(word in r.text for word in re.split("[ -]", names[r.doc_id])[1:]), r
+
+
+def test_later_mentions_follow_the_person(spark):
+    # All persons are made up for the test.
+    text = "Keller's friend Anna Keller met Peter Brandt. Later Keller called, Brandt left, and Anna stayed in the Kellerei."
+    docs = spark.createDataFrame([(1, text), (2, "Keller is a cellar.")], "doc_id long, text string")
+    out = {r.doc_id: r for r in pii.replace_personal_data(docs, "test key").collect()}
+    form = re.fullmatch(r"(\w+)'s friend (\w+) \1 met \w+ (\w+)\. Later \1 called, \3 left, and \2 stayed in the Kellerei\.", out[1].text)
+    assert form and form[1] != "Keller" and form[3] != "Brandt" and out[1].replaced == 6
+    assert out[2].text == "Keller is a cellar."
+
+
+def test_common_key_formats_are_replaced(spark):
+    # All keys are made up for the test; they are put together here so that no scanner takes them for real ones.
+    body = "aB3dE5gH7jK9mN1pQ3sT5vW7yZ9bC1dE3fG5h"
+    secrets = ["AKIA" + "QWERTYUIOPASDFGH", "ghp_" + body[:36], "AIza" + body[:35], "xoxb-" + "123456789012-" + body[:20], "sk_live_" + body[:24],
+               "sk-" + body, "eyJ" + body[:20] + ".eyJ" + body[:22] + "." + body[3:30]]
+    texts = [f"Use {s} here." for s in secrets] + ['password = "hunter2-hunter2"', "API_KEY=" + body[:20], f"-----BEGIN PRIVATE KEY-----\n{body}\n{body}\n-----END PRIVATE KEY-----"]
+    out = {r.doc_id: r for r in pii.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "test key").collect()}
+    for i, text in enumerate(texts):
+        assert out[i].replaced == 1 and len(out[i].text) == len(text), out[i]
+        assert not any(part in out[i].text for part in (body[3:20], "hunter2", "QWERTY")), out[i]
+    assert out[0].text.startswith("Use AKIA") and out[1].text.startswith("Use ghp_")
+
+
 def test_crowded_values_stay_distinct(spark):
     values = spark.range(900).select(F.lit("number").alias("kind"), F.format_string("%013d", F.col("id")).alias("value"))
     short = spark.range(200).select(F.lit("email").alias("kind"), F.concat(F.chr(F.lit(97) + F.col("id") % 20), F.lit("@m"), F.col("id").cast("string"), F.lit(".org")).alias("value"))

@@ -5,6 +5,12 @@ phone number becomes another phone number in the same layout, a woman's name ano
 the same script.  One value gets one surrogate everywhere, so references survive, and two values
 never share one, so people stay distinct.  Without the key surrogates can't be traced back.
 
+A person is found by a known given name before a surname; once found, the surname or given name alone
+is replaced too in that document, and goes to the first person there who bears it.  Not found are
+given names missing in ``given_names``, surnames before the given name or on another line, persons
+never named in full, inflected names, postal addresses, dates of birth, and secrets that neither have
+a known form nor are assigned to a name like ``password``.
+
 Everything here is SQL functions and joins.
 """
 
@@ -13,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topup_pulse.llm.given_names import KNOWN_NAMES, any_of
 from topup_pulse.llm.samples import stored
 
-#: Given names by script and gender; a surrogate comes from the list that holds the original.
+#: Given names of surrogates, by script and gender.
 GIVEN_NAMES = {
     ("latin", "f"): "Alice Anna Barbara Carmen Charlotte Claire Elena Emily Emma Hannah Isabel Julia Katharina Laura Maria Sarah Sofia Sophie".split(),
     ("latin", "m"): "Alexander Antonio Carlos Charles David Felix Henri James John Jorge Louis Lukas Michael Miguel Paul Peter Robert Thomas".split(),
@@ -29,14 +36,32 @@ SYLLABLES = {
 }
 _FAMILY_END = {("latin", "f"): "n", ("latin", "m"): "n", ("cyrillic", "f"): "нова", ("cyrillic", "m"): "нов"}
 
+_GIVEN = any_of({form for names in KNOWN_NAMES.values() for name in names for form in (name, name.upper())})
+_PARTICLES = "(?:(?:van|von|der|den|de|del|della|di|da|dos|das|do|du|la|las|los|le|ten|ter|zu|zum|zur|bin|ibn|al|el) )*+"
+_SURNAME = r"(?![IVX]++(?!\p{L}))(?:\p{Lu}['’])?+\p{Lu}\p{L}++(?:['’-]\p{Lu}\p{L}++)*+"
+_SECOND_SURNAME = r"(?: (?:y )?(?:\p{Lu}\p{Ll}*ez|García|Díaz|Ruiz|Moreno|Romero|Torres|Navarro|Ramos|Silva|Santos|Oliveira|Pereira|Costa|Ferreira)(?!\p{L}))?+"
+#: Groups: the given names, and the surname after initials or a patronymic.
+_NAME = rf"(?=\p{{Lu}})(?<!\p{{L}})({_GIVEN}(?:[ -]{_GIVEN})*)(?: \p{{Lu}}\.)*(?: \p{{Lu}}\p{{Ll}}+(?:вич|вна|чна|ьич))? ({_PARTICLES}{_SURNAME}{_SECOND_SURNAME})"
+
+#: How keys of common services begin.
+_KEY_START = r"(?:A[KS]IA|AIza|(?:gh[opsru]|github_pat|npm|hf|[prs]k_live|[prs]k_test)_|glpat-|xox[abeoprs]-|sk-|eyJ)"
+_SECRETS = (
+    r"(?<![0-9A-Za-z])(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,128}+(?![0-9A-Za-z])",
+    r"(?<![0-9A-Za-z])(?:A[KS]IA[0-9A-Z]{16}|AIza[\w-]{35}|(?:gh[opsru]|npm|hf)_[0-9A-Za-z]{30,}+|github_pat_\w{22,}+|[prs]k_(?:live|test)_[0-9A-Za-z]{16,}+"
+    r"|(?:glpat-|xox[abeoprs]-|sk-(?=[\w-]*\d))[\w-]{16,}+|eyJ[\w-]{8,}+\.[\w-]{8,}+(?:\.[\w-]++)?+)(?![0-9A-Za-z])",
+    r"(?<=PRIVATE KEY-----)[^-]{40,}+(?=-----END)",
+    # What is assigned to a name like password: in quotes, or right after the equals sign.
+    r"""(?<=[="'])(?<=(?i:api[_-]?key|access[_-]?key|secret[_-]?key|secret|token|passwd|password)["']?(?: ?[:=] ?["']|=))(?=[^\s"'&,;<>(){}\[\]]*\d)[^\s"'&,;<>(){}\[\]]{8,}+""",
+)
+
 #: Kinds of personal data in the order in which they are tried at a place.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*+\d)[0-9a-fA-F]{32,128}+(?![0-9A-Za-z])",
+    "secret": "|".join(_SECRETS),
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "number": r"(?<![\p{L}\p{N}.])(?:\d{4}[ -]){3}\d{1,7}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.])\d{13,19}(?![\p{L}\p{N}])|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}) \p{{Lu}}\p{{Ll}}++(?!\p{{L}})",
+    "name": _NAME,
 }
 _ANY = "|".join(PATTERNS.values())
 #: Rounds of new draws after collisions; what still collides then gets a placeholder with its own digest.
@@ -46,24 +71,27 @@ ROUNDS = 8
 def personal_data(text: Column) -> Column:
     """All personal data in a text, in order; empty for null.
 
-    All kinds but names hold a digit or an ``@``, so that most texts need a search for names only.
+    All kinds but names hold a digit, an ``@`` or the start of a key, so that most texts need a search for names only.
     """
     found = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    every = F.when(text.rlike("[0-9@]"), found(_ANY)).otherwise(found(PATTERNS["name"]))
+    every = F.when(text.rlike(f"[0-9@]|{_KEY_START}"), found(_ANY)).otherwise(found(PATTERNS["name"]))
     return F.coalesce(every, F.array().cast("array<string>"))
 
 
 def _kind(value: Column) -> Column:
-    kind = F.lit("name")
-    for name, pattern in reversed([*PATTERNS.items()][:-1]):
-        kind = F.when(value.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
+    # Some secrets are known by the text before them only, so a secret is what is nothing else.
+    kind = F.lit("secret")
+    for name, pattern in reversed(PATTERNS.items()):
+        if name != "secret":
+            kind = F.when(value.rlike(f"^(?:{pattern})$"), name).otherwise(kind)
     return kind
 
 
 def _canonical(kind: Column, value: Column) -> Column:
-    """What two spellings of the same data share: the digits of a number, an address in lower case."""
+    """What two spellings of the same data share: the digits of a number, an address in lower case, a name in title case."""
     digits = F.regexp_replace(value, r"\D", "")
-    return F.when(kind.isin("phone", "number"), digits).when(kind.isin("email", "secret"), F.lower(value)).otherwise(value)
+    lower = (kind == "email") | (kind == "secret") & value.rlike("^[0-9a-fA-F]+$")
+    return F.when(kind.isin("phone", "number"), digits).when(lower, F.lower(value)).when(kind == "name", F.initcap(value)).otherwise(value)
 
 
 def _refill(shape: Column, drawn: Column, letters: str, digits: str) -> Column:
@@ -89,12 +117,14 @@ def _surrogate(kind: Column, value: Column, drawn: Column, attempt: int) -> Colu
     domain = F.concat(F.lit("@example."), F.coalesce(F.nullif(F.regexp_extract(value, r"\.(com|net|org)$", 1), F.lit("")), F.lit("org")))
     octets = F.array_join(F.array(*(((F.conv(F.substring(drawn, i, 4), 16, 10).cast("int") % 254) + 1).cast("string") for i in (1, 5, 9, 13))), ".")
     names = F.lit(None).cast("string")
+    first = F.regexp_extract(value, r"^\p{L}+", 0)
+    start = F.regexp_extract(value, f"^{_KEY_START}", 0)
     for (script, gender), given in GIVEN_NAMES.items():
         family = F.concat(*(_pick(SYLLABLES[script], drawn, 5 + 4 * i) for i in range(3 + attempt)), F.lit(_FAMILY_END[script, gender]))
-        names = F.when(F.split_part(value, F.lit(" "), F.lit(1)).isin(given), F.concat_ws(" ", _pick(given, drawn, 1), F.initcap(family))).otherwise(names)
+        names = F.when(first.isin(KNOWN_NAMES[script, gender]), F.concat_ws(" ", _pick(given, drawn, 1), F.initcap(family))).otherwise(names)
     return (
         F.when(kind == "email", F.concat(F.regexp_replace(filled, "@.*$", ""), more, domain))
-        .when(kind == "secret", _refill(value, drawn, "abcdefabcdefabcd", digits))
+        .when(kind == "secret", F.concat(start, _refill(F.substring(value, F.length(start) + 1, F.length(value)), drawn, "abcdefabcdefabcd", digits)))
         .when(kind == "ip", octets)
         .when(kind == "phone", F.concat(F.substring(value, 1, 1), F.substring(filled, F.lit(2), F.length(value))))
         .when(kind == "number", filled)
@@ -132,7 +162,22 @@ def _as_written(kind: Column, value: Column, surrogate: Column) -> Column:
     digits = F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike(r"^\d$"), F.substring(surrogate, F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c))
     shouted = (value == F.upper(value)) & (value != F.lower(value))
     laid_out = kind.isin("phone", "number") & ~surrogate.startswith("[")
-    return F.when(laid_out, F.array_join(digits, "")).when(kind.isin("email", "secret") & shouted, F.upper(surrogate)).otherwise(surrogate)
+    return F.when(laid_out, F.array_join(digits, "")).when(kind.isin("email", "secret", "name") & shouted, F.upper(surrogate)).otherwise(surrogate)
+
+
+def _name_parts(written: Column, new: Column) -> Column:
+    """``(old, new)`` for what a person may be called later on: the surname, each word of it, and the given name."""
+    given, surname = (F.regexp_extract(written, _NAME, group) for group in (1, 2))
+    words = F.filter(F.split(surname, " "), lambda word: word.rlike(r"^\p{Lu}"))
+    surnames = F.array_distinct(F.concat(F.array(surname), words))
+    new_given, new_surname = F.split_part(new, F.lit(" "), F.lit(1)), F.split_part(new, F.lit(" "), F.lit(-1))
+    parts = F.transform(surnames, lambda old: F.struct(old.alias("old"), new_surname.alias("new")))
+    return F.concat(parts, F.array(F.struct(given.alias("old"), new_given.alias("new"))))
+
+
+def _fill_between(text: Column, pattern: Column | str, new: Column) -> Column:
+    """``text`` with the matches of ``pattern`` replaced by the items of ``new``, in order."""
+    return F.array_join(F.zip_with(F.split(text, pattern, -1), F.concat(new, F.array(F.lit(""))), lambda kept, put: F.concat(kept, put)), "")
 
 
 def replace_personal_data(documents: DataFrame, key: str, output: str = "replaced") -> DataFrame:
@@ -150,13 +195,20 @@ def replace_personal_data(documents: DataFrame, key: str, output: str = "replace
     surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key)
     new = _as_written(F.col("kind"), F.col("written"), F.col("surrogate"))
     mentions = mentions.join(surrogates, ["kind", "value"]).withColumn("new", new)
-    lists = mentions.groupBy("doc_id", "__found").agg(F.array_sort(F.collect_list(F.struct("place", "new"))).alias("__new"))
-    lists = lists.select(F.col("doc_id").alias("__doc_id"), F.col("__found").alias("__old"), F.col("__new.new").alias("__new"))
+    parts = F.when(F.col("kind") == "name", _name_parts(F.col("written"), F.col("new"))).otherwise(F.array().cast("array<struct<old:string,new:string>>"))
+    lists = mentions.withColumn("parts", parts).groupBy("doc_id", "__found").agg(F.array_sort(F.collect_list(F.struct("place", "new", "parts"))).alias("__new"))
+    lists = lists.select(F.col("doc_id").alias("__doc_id"), F.col("__found").alias("__old"), F.col("__new.new").alias("__new"), F.flatten("__new.parts").alias("__parts"))
 
     searched = documents.drop(output).withColumn("__found", personal_data(F.col("text")))
     clean = searched.where(F.size("__found") == 0).drop("__found").withColumn(output, F.lit(0))
     private = searched.where(F.size("__found") > 0).join(lists, F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.col("__found") == F.col("__old")))
-    between = F.split("text", _ANY, -1)
+    again = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("__parts.old", "|"), F.lit(r")(?=s?(?![\p{L}\p{N}]))"))
+    private = private.withColumns({"__between": F.split("text", _ANY, -1), "__again": F.when(F.size("__parts") > 0, again)})
+    renamed = lambda old: F.element_at("__parts.new", F.array_position("__parts.old", old).cast("int"))
+    later = lambda text: _fill_between(text, F.col("__again"), F.transform(F.regexp_extract_all(text, F.col("__again"), F.lit(0)), renamed))
+    between = F.when(F.col("__again").isNull(), F.col("__between")).otherwise(F.transform("__between", later))
+    repeated = F.aggregate("__between", F.lit(0), lambda held, text: held + F.coalesce(F.regexp_count(text, F.col("__again")), F.lit(0)))
     pieces = F.zip_with(between, F.concat("__new", F.array(F.lit(""))), lambda text, new: F.concat(text, new))
-    private = private.withColumns({"text": F.array_join(pieces, ""), output: F.size("__found")}).drop("__found", "__doc_id", "__old", "__new")
+    private = private.withColumns({"text": F.array_join(pieces, ""), output: F.size("__found") + repeated})
+    private = private.drop("__found", "__doc_id", "__old", "__new", "__parts", "__between", "__again")
     return clean.unionByName(private)
