@@ -21,10 +21,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows without an id can't be grouped and stay."""
-    groups = simhash.near_duplicates(docs, words=4, most=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near copies; rows without an id can't be grouped and stay.
+
+    Documents are told apart by id and text, so unrelated texts that share an id both stay.
+    """
+    known = docs.where(F.col("doc_id").isNotNull()).withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(known.select(F.col("__row").alias("doc_id"), "text"), words=4, most=4)
+    groups = groups.select(F.col("doc_id").alias("__row"), "component_id").distinct()
+    first = known.select("doc_id", "__row").join(groups, "__row").groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
+    kept = known.join(first.select("first.*"), ["doc_id", "__row"], "left_semi").dropDuplicates(["doc_id", "__row"]).select(*docs.columns)
     return kept.unionByName(docs.where(F.col("doc_id").isNull()))
 
 

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from topup_pulse.llm import components, decontamination, licenses, simhash, url_filter
 
 VOCABULARY = [f"w{n}" for n in range(300)]
@@ -56,6 +57,13 @@ def test_near_duplicates_with_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    text, other = (" ".join(random.Random(seed).choices(VOCABULARY, k=400)) for seed in (4, 5))
+    rows = [(5, text), (5, other), (5, text), (9, text.upper()), (None, text)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame([rows[0], rows[1], rows[4]], "doc_id long, text string").collect()))
+
+
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
 
