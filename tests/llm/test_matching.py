@@ -101,6 +101,20 @@ def test_found_items_equal_brute_force(spark):
         assert spans == [words[i] for i in sorted(hit)]
 
 
+def test_large_item_sets_are_scanned_one_block_at_a_time(spark, monkeypatch):
+    draw = random.Random(8)
+    items = [(i, " ".join(draw.choices(VOCABULARY, k=20))) for i in range(12)]
+    docs = [(i, f"Before {items[i][1]} between {items[(i + 5) % 12][1]} after") for i in range(12)] + [(3, "clean"), (None, None), (4, items[0][1]), (5, items[0][1])]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole = decontamination.find_items(docs, items)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 300)
+    parts = decontamination.find_items(docs, items)
+    rows = lambda found: sorted(str(r.asDict(recursive=True) | {"runs": sorted(map(tuple, r.runs))}) for r in found.collect())
+    assert rows(parts) == rows(whole)
+    assert parts._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert len(set(re.findall(r"scan\(text#\d+\)#\d+", parts._jdf.queryExecution().optimizedPlan().toString()))) <= 1
+
+
 def test_no_items_or_documents(spark):
     docs, items = spark.createDataFrame([(1, "some text")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert [r.contaminated for r in decontamination.find_items(docs, items).collect()] == [False]

@@ -9,7 +9,7 @@ sides, and counts if it spans a window.  That keeps the automaton about as large
 from __future__ import annotations
 
 import math
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 import numpy as np
@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topup_pulse.llm.samples import stored
 from topup_pulse.llm.texts import WORD_BYTES, plain_words, text_bytes
 
-#: UTF-8 bytes of item text in one automaton; a larger set of items is searched in several.
+#: UTF-8 bytes of item text in one automaton; a larger set of items is searched in several passes.
 BLOCK_BYTES = 8 << 20
 _MATCH = "n_words long, runs array<struct<first:long,last:long,start:long,end:long>>, items array<string>"
 
@@ -122,16 +123,30 @@ def find_items(documents: DataFrame, items: DataFrame, *, window: int = 13, shar
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     block = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    matches = []
-    for number in range(blocks):
+    text = F.sha2("text", 256)
+
+    def scan(number: int) -> Column:
         rows = items.where((block == number) & F.col("text").isNotNull()).select(F.col("item_id").cast("string"), "text").distinct()
-        matches.append(_scan_udf(Scanner([(r[0], r[1].encode()) for r in rows.collect()], window))("text"))
-    names = [f"__match_{number}" for number in range(blocks)]
-    found = documents.withColumns(dict(zip(names, matches)))
-    runs = F.flatten(F.array(*(F.col(n).runs for n in names)))
-    ids = F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(n).getField("items") for n in names)))))
-    found = found.withColumns({"n_words": F.col(names[0]).n_words, "n_hit": _words_in(runs), "runs": runs, "items": ids})
-    return found.withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words"))).drop(*names)
+        return _scan_udf(Scanner([(r[0], r[1].encode()) for r in rows.toLocalIterator()], window))("text")
+
+    if blocks == 1:
+        found = documents.withColumn("__match", scan(0)).withColumns({"__runs": F.col("__match").runs, "__items": F.col("__match").getField("items")})
+    else:
+        # One pass for each block, so that neither the driver nor a task ever holds two.
+        hits = []
+        for number in range(blocks):
+            matches = documents.select(text.alias("__text"), scan(number).alias("match")).where(F.size("match.runs") > 0)
+            hits.append(stored(matches.dropDuplicates(["__text"]).select("__text", "match.runs", "match.items"), "item-hits"))
+        merged = reduce(DataFrame.unionAll, hits).groupBy("__text").agg(
+            F.flatten(F.collect_list("runs")).alias("__runs"), F.flatten(F.collect_list("items")).alias("__items")
+        )
+        counted = documents.withColumns({"__match": _scan_udf(Scanner([], window))("text"), "__text": text})
+        found = counted.join(merged, "__text", "left").drop("__text")
+        found = found.withColumns({n: F.coalesce(n, F.array().cast(found.schema[n].dataType)) for n in ("__runs", "__items")})
+    ids = F.array_sort(F.array_distinct("__items"))
+    found = found.withColumns({"n_words": F.col("__match").n_words, "n_hit": _words_in(F.col("__runs")), "runs": F.col("__runs"), "items": ids})
+    found = found.withColumn("contaminated", (F.col("n_hit") > 0) & (share * F.col("n_hit") >= F.col("n_words")))
+    return found.drop("__match", "__runs", "__items")
 
 
 def _scan_udf(scanner: Scanner):
