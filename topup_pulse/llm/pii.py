@@ -63,7 +63,10 @@ PATTERNS = {
     "number": r"(?<![\p{L}\p{N}.])(?:\d{4}[ -]){3}\d{1,7}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.])\d{13,19}(?![\p{L}\p{N}])|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": _NAME,
 }
-_ANY = "|".join(PATTERNS.values())
+#: Nothing but numbers starts right after a letter, so most places are passed over with one look.
+_ANY = rf"(?:(?<![A-Za-z])|(?=\d))(?:{'|'.join(PATTERNS.values())})"
+#: Marks cuts in a text and occurs in none.  Splitting by ``_ANY`` itself would compile that long pattern for each row.
+_CUT = "\ue000cut-7d1f0c52b94e4a86a3e85b60c9f2d714\ue000"
 #: Rounds of new draws after collisions; what still collides then gets a placeholder with its own digest.
 ROUNDS = 8
 
@@ -203,7 +206,7 @@ def replace_personal_data(documents: DataFrame, key: str, output: str = "replace
     clean = searched.where(F.size("__found") == 0).drop("__found").withColumn(output, F.lit(0))
     private = searched.where(F.size("__found") > 0).join(lists, F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.col("__found") == F.col("__old")))
     again = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("__parts.old", "|"), F.lit(r")(?=s?(?![\p{L}\p{N}]))"))
-    private = private.withColumns({"__between": F.split("text", _ANY, -1), "__again": F.when(F.size("__parts") > 0, again)})
+    private = private.withColumns({"__between": F.split(F.regexp_replace("text", F.lit(_ANY), F.lit(_CUT)), _CUT, -1), "__again": F.when(F.size("__parts") > 0, again)})
     renamed = lambda old: F.element_at("__parts.new", F.array_position("__parts.old", old).cast("int"))
     later = lambda text: _fill_between(text, F.col("__again"), F.transform(F.regexp_extract_all(text, F.col("__again"), F.lit(0)), renamed))
     between = F.when(F.col("__again").isNull(), F.col("__between")).otherwise(F.transform("__between", later))
