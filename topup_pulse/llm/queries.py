@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from topup_pulse.llm import ann, decontamination, licenses, mixing, pii, quality, samples, simhash, toxicity, warc
+from topup_pulse.llm import ann, decontamination, lexical, licenses, mixing, part_codes, pii, quality, samples, setsketch, simhash, toxicity, warc
 from topup_pulse.session import run_dir
 
 #: Labelled and unlabelled documents that a classifier is fitted on, at most.
@@ -119,3 +119,24 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = _table(spark, tables_dir, "embeddings")
     return ann.search(vectors, vectors.where(F.col("vec_id") % 20 == 0), neighbours=20)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of distinct three-word shingles and its group of similar documents."""
+    found = setsketch.near_duplicate_sets(_table(spark, tables_dir, "documents"), words=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical.search_text(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), most=50)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as a code of four bytes, with its error and that of all vectors with its label."""
+    coded, codebooks = part_codes.compress(_table(spark, tables_dir, "embeddings"))
+    coded = samples.stored(coded, "vector-codes")
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("code", lambda i: F.lpad(F.hex(i), 2, "0")), ""))
+    rows = coded.join(errors, F.col("label").eqNullSafe(F.col("of")))
+    return rows.select("vec_id", code.alias("code"), "error", "label_error", F.lit(part_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))

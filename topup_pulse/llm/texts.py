@@ -45,3 +45,18 @@ WORD_BYTES = _word_bytes()
 def plain_words(text: bytes) -> list[bytes]:
     """The words of a text: runs of digits, ASCII letters (lower-cased) and non-ASCII characters."""
     return text.translate(WORD_BYTES).split()
+
+
+#: Lower-cases A-Z and makes each kind of ASCII white space a space.
+SPACED_BYTES = bytes(range(9)) + b" " * 5 + bytes(range(14, 65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+
+
+def word_lists(text: bytes, table: bytes = WORD_BYTES, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text translated by ``table``, about ``size`` bytes at a time and never cut."""
+    held = b""
+    for start in range(0, len(text), size):
+        held += text[start : start + size].translate(table)
+        end = held.rfind(b" ") + 1
+        yield held[:end].split()
+        held = held[end:]
+    yield held.split()
