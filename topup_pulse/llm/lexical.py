@@ -152,7 +152,8 @@ def _search_block(documents: DataFrame, items: dict[object, set[bytes]], most: i
         return pa.table({"query": query, "doc_id": ids[best], "score": scores})
 
     used = table.where(F.size("terms") > 0).withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    return used.groupBy("shard").applyInArrow(rank, "query long, doc_id long, score long")
+    # A given number of partitions: ranking takes long for its few bytes, by which Spark would else join partitions.
+    return used.repartition(2 * shards, "shard").groupBy("shard").applyInArrow(rank, "query long, doc_id long, score long")
 
 
 def search_text(documents: DataFrame, queries: DataFrame, *, item: str = "item_id", most: int = 50) -> DataFrame:

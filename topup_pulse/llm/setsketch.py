@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from topup_pulse.llm.components import connected_components
 from topup_pulse.llm.samples import stored
 from topup_pulse.llm.texts import SPACED_BYTES, text_bytes, word_lists
+from topup_pulse.operators.membership import split_by_keys
 
 #: Registers in a band, and bands.  A pair of similarity 0.85 shares a band but for one time in 10^8.
 BAND, BANDS = 8, 48
@@ -120,7 +121,7 @@ def _sketched(documents: DataFrame, words: int) -> DataFrame:
 
 
 def _likely_pairs(keys: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
-    """Pairs ``(a, b)`` that share a band value and whose registers allow them to be similar."""
+    """Pairs ``(a, b)`` that share a band value, are not of one crowd, and whose registers allow them to be similar."""
 
     @F.arrow_udf("boolean")
     def likely(a: pa.Array, b: pa.Array, a_size: pa.Array, b_size: pa.Array) -> pa.Array:
@@ -129,8 +130,9 @@ def _likely_pairs(keys: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
         sizes = a_size.to_numpy(zero_copy_only=False), b_size.to_numpy(zero_copy_only=False)
         return pa.array(may_be_similar(_matrix(a), _matrix(b), *sizes, least))
 
-    side = lambda name: keys.select("key", F.col("node").alias(name))
-    pairs = side("a").join(side("b"), "key").where("a < b").select("a", "b").distinct()
+    side = lambda name: keys.select("key", F.col("node").alias(name), F.col("crowd").alias(f"{name}_crowd"))
+    apart = F.coalesce(F.col("a_crowd") != F.col("b_crowd"), F.lit(True))
+    pairs = side("a").join(side("b"), "key").where((F.col("a") < F.col("b")) & apart).select("a", "b").distinct()
     for name in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch")), name)
     return pairs.where(likely("a_sketch", "b_sketch", "a_size", "b_size")).select("a", "b")
@@ -218,18 +220,21 @@ def near_duplicate_sets(documents: DataFrame, *, words: int = 5, percent: int =
     counts = keys.groupBy("key").count()
     several = keys.join(counts.where("count > 1"), "key")
     several = stored(several, "shared-bands")
-    pairs = stored(_likely_pairs(several.where(F.col("count") <= CROWD), nodes, percent / 100), "likely-pairs")
 
     crowded = several.where(F.col("count") > CROWD)
     lowest = crowded.groupBy("key").agg(F.min("node").alias("low"))
     crowds = stored(connected_components(crowded.join(lowest, "key").select(F.col("node").alias("a"), F.col("low").alias("b"))), "crowds")
+    uncrowded = several.where(F.col("count") <= CROWD).join(crowds.withColumnRenamed("component", "crowd"), "node", "left")
+    pairs = stored(_likely_pairs(uncrowded, nodes, percent / 100), "likely-pairs")
 
     @F.arrow_udf("binary")
     def shingles(text: pa.Array) -> pa.Array:
         return pa.array([shingle_set(t, words).tobytes() for t in text_bytes(text)], pa.binary())
 
     asked = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).unionAll(crowds.select("node")).distinct()
-    sets = known.join(asked, "doc_id", "left_semi").select(F.col("doc_id").alias("node"), shingles("text").alias("shingles"))
+    asked = stored(asked, "compared-documents")
+    compared = split_by_keys(known, asked, "doc_id")[0].join(asked, "doc_id", "left_semi")
+    sets = compared.select(F.col("doc_id").alias("node"), shingles("text").alias("shingles"))
     sets = stored(sets.where(F.length("shingles") > 0), "shingle-sets")
     links = _confirmed(pairs, sets, percent).unionAll(_links_in_crowds(crowds, sets, percent))
     reached = connected_components(links)
