@@ -61,10 +61,10 @@ def test_streams_read_a_folder_of_part_files(spark, tables):
 
 def test_replay_of_a_committed_batch_changes_nothing(spark, tables):
     sink = _monitor(spark, tables, f"{tables}/monitor", compact_every=1)
-    before = rows_of_spark(sink.final_store()), rows_of_spark(spark.read.parquet(sink.store.path("image")))
+    before = rows_of_spark(sink.final_store()), rows_of_spark(sink.deltas())
     assert _total(sink.final_store()) == 106
     sink(messages_df(spark, GOLDEN), 0)
-    assert (rows_of_spark(sink.final_store()), rows_of_spark(spark.read.parquet(sink.store.path("image")))) == before
+    assert (rows_of_spark(sink.final_store()), rows_of_spark(sink.deltas())) == before
 
 
 def test_restart_on_the_live_store_changes_nothing(spark, tables):

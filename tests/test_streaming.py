@@ -6,6 +6,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from topup_pulse.operators import kpis, parsing
@@ -16,8 +17,9 @@ from topup_pulse.sources.messages import read_message_stream
 from topup_pulse.streaming import batch_store, kpi_stream
 from topup_pulse.streaming.batch_store import BatchStore
 from topup_pulse.streaming.message_stream import MessageCopies
+from topup_pulse.streaming.monitor import KpiMonitor
 from compare import duckdb_over, rows_of_duckdb, rows_of_spark
-from messages import GOLDEN, messages_df
+from messages import GOLDEN, TOPIC, messages_df
 
 
 def _write_split(spark, df, folder, parts, reverse=False):
@@ -77,7 +79,7 @@ def test_replayed_batch_counts_once(spark, work):
 
 def test_crash_before_commit_then_replay(spark, work):
     class Crashing(kpi_stream.KpiDeltas):
-        def after_deltas(self, span, facts, days, batch_id):
+        def deliver(self, facts, day_groups, taken, batch_id):
             raise RuntimeError("made-up crash after the deltas were written")
 
     store = BatchStore(spark, f"{work}/store")
@@ -151,9 +153,10 @@ def test_monitor_over_many_batches_with_compaction_matches_sql(spark, odd, work)
     assert sink.store.chunks == [1, 3]
     want = rows_of_duckdb(duckdb_over(odd), jobs_sql.KPI_MONITOR_STREAM_SQL)
     assert rows_of_spark(sink.final_store()) == want
-    image = spark.read.parquet(sink.store.path("image")).select("kind", "key", "field", "value")
-    assert rows_of_spark(image) == rows_of_spark(
-        sink.final_store().join(image.select("key").distinct(), "key", "left_semi").select("kind", "key", "field", "value"))
+    again = KpiMonitor(BatchStore(spark, sink.store.root), provinces=sink.provinces, start_offsets=sink.start_offsets, base_path=sink.base_path)
+    again.prepare()
+    assert rows_of_spark(again.final_store()) == want
+    assert rows_of_spark(again.committed_ledger()) == rows_of_spark(sink.committed_ledger())
 
 
 def test_message_stream_keeps_one_copy_across_compacted_batches(spark, odd, work):
@@ -185,4 +188,7 @@ def test_chunks_merge_in_levels_and_survive_a_restart(spark, work, monkeypatch):
     again(messages_df(spark, GOLDEN[:5]), 5)
     want = kpis.kpi_grain(parsing.order_facts(messages_df(spark, GOLDEN[:5])))
     assert rows_of_spark(kpi_stream.grain_totals(again.deltas())) == rows_of_spark(want)
-    assert sorted((r.batch_id, r.from_offset, r.messages) for r in again.ranges().collect()) == [(i, i, 1) for i in range(5)] + [(5, 0, 5)]
+    # The batch of copies took no offsets, and what was taken is one interval.
+    assert sorted((r.batch_id, r.from_offset, r.messages) for r in again.ranges().collect()) == [(i, i, 1) for i in range(5)]
+    taken = again.store.taken([Row(topic=TOPIC, partition=0, from_offset=-9, until_offset=99)])
+    assert [tuple(r) for r in taken.collect()] == [(TOPIC, 0, 0, 5)]

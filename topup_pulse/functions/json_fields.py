@@ -6,15 +6,19 @@ Typed reading happens later with ``try_cast``-style expressions, because a typed
 schema turns a fee written as a string into NULL.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topup_pulse.config import LOG_FIELDS
 
-# Closes the array that a text is parsed in, so that nothing may follow the text's object.
+# Closes the array that a text is parsed in, so that nothing may follow the text's object.  Its value is
+# drawn anew by each process, so no sender can write a text that ends the array itself.
 END_FIELD = "_end"
-_END = f'{{"{END_FIELD}":"1"}}'
+_END_VALUE = uuid.uuid4().hex
+_END = f'{{"{END_FIELD}":"{_END_VALUE}"}}'
 
 LOG_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in (*LOG_FIELDS, END_FIELD)]))
 
@@ -33,5 +37,5 @@ def parse_log_json(value: Column) -> Column:
 
 def is_log_object(parsed: Column) -> Column:
     """True when the text behind :func:`parse_log_json` is one JSON object and nothing else."""
-    ended = (F.size(parsed) == 2) & parsed[0].isNotNull() & (parsed[1][END_FIELD] == "1")
+    ended = (F.size(parsed) == 2) & parsed[0].isNotNull() & (parsed[1][END_FIELD] == F.lit(_END_VALUE))
     return F.coalesce(ended, F.lit(False))

@@ -235,7 +235,8 @@ def near_duplicate_sets(documents: DataFrame, *, words: int = 5, percent: int =
     asked = stored(asked, "compared-documents")
     compared = split_by_keys(known, asked, "doc_id")[0].join(asked, "doc_id", "left_semi")
     sets = compared.select(F.col("doc_id").alias("node"), shingles("text").alias("shingles"))
-    sets = stored(sets.where(F.length("shingles") > 0), "shingle-sets")
+    # Blank texts are left out of the written table, not before: Spark would then hash all texts ahead of the join.
+    sets = stored(sets, "shingle-sets").where(F.length("shingles") > 0)
     links = _confirmed(pairs, sets, percent).unionAll(_links_in_crowds(crowds, sets, percent))
     reached = connected_components(links)
     named = nodes.join(reached, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topup_pulse.config import COORDINATES
+from topup_pulse.operators.copies import one_copy
 from topup_pulse.session import materialize
 
 
@@ -56,7 +57,7 @@ def ledger_of_group(ledger: DataFrame, group: str) -> DataFrame:
 def resume_from_offsets(messages: DataFrame, ledger: DataFrame, group: str) -> DataFrame:
     """The group's unprocessed messages, one per coordinates."""
     pending = pending_messages(messages, ledger_of_group(ledger, group))
-    return pending.select(*COORDINATES, "value", "log_time").distinct()
+    return one_copy(pending.select(*COORDINATES, "value", "log_time"))
 
 
 def advance(stored: DataFrame, consumed_ends: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from topup_pulse.sources.messages import read_messages, read_table_message_strea
 from topup_pulse.streaming import kpi_stream
 from topup_pulse.streaming.batch_store import BatchStore
 from topup_pulse.streaming.message_stream import MessageCopies
-from topup_pulse.streaming.monitor import LEDGER_SCHEMA, KpiMonitor, stored_offsets_snapshot
+from topup_pulse.streaming.monitor import LEDGER_SCHEMA, KpiMonitor, stored_offsets_snapshot, write_base
 
 
 def run_kpi_deltas(spark: SparkSession, messages: DataFrame, root: str) -> kpi_stream.KpiDeltas:
@@ -73,7 +73,7 @@ def start_monitor(
     try:
         stored = spark.read.schema(LEDGER_SCHEMA).parquet(start_path)
     except AnalysisException:
-        stored_rows(store).write.mode("overwrite").parquet(base_path)
+        write_base(stored_rows(store), base_path, prefix)
         offsets.ledger_of_group(ledger, group).write.mode("overwrite").parquet(start_path)
         stored = spark.read.schema(LEDGER_SCHEMA).parquet(start_path)
     start_offsets = stored_offsets_snapshot(spark, stored)

@@ -28,7 +28,8 @@ PIPELINE_SIZE = 1000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _value_text(value) -> str:
+def value_text(value) -> str:
+    """A number as stored text, without an exponent or trailing zeros."""
     text = format(value, "f")
     if "." in text:
         text = text.rstrip("0").rstrip(".")
@@ -45,7 +46,7 @@ def _send_partition(rows: Iterable, client_factory: Callable[[], Any], pipeline_
         elif row.kind == "zset":
             pipe.zadd(row.key, {row.field: float(row.value)})
         else:
-            pipe.hset(row.key, row.field, _value_text(row.value))
+            pipe.hset(row.key, row.field, value_text(row.value))
         pending += 1
         if pending >= pipeline_size:
             pipe.execute()

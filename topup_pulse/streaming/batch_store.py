@@ -2,56 +2,61 @@
 
 Layout under ``root``::
 
-    seen/batch_id=N/        coordinates first counted by batch N
-    <name>/batch_id=N/      any payload of batch N (per-batch sums, rows, offsets)
-    commits/after=K/batch_id=N/   marker written last; readers use committed batches only
-    <name>_chunks/chunk=K/  payload of many committed batches, up to batch K
-    compactions/upto=K/     the chunks that hold everything up to batch K
+    <name>/batch_id=N/             any payload of batch N (per-batch sums, rows)
+    commits/after=K/N.json         manifest of batch N, written last and at once
+    <name>_chunks/chunk=K/         payload of many committed batches, up to batch K
+    compactions/K.json             the chunks that hold everything up to batch K
+
+A manifest names the payloads of its batch and the offsets that it took from each partition.
+Readers use what manifests name, so a batch counts as a whole or not at all.
 
 Compaction folds the batches since the previous one into a chunk per payload (sums are
-summed again, coordinates are sorted).  Chunks are merged in levels: every tenth chunk
+summed again, intervals of offsets are joined).  Chunks are merged in levels: every tenth chunk
 of a level takes the nine before it along into the next level.  A two-second trigger
 makes 43,200 batches a day, yet after years a reader opens a few dozen folders.
-A compaction that stops before its marker is ignored and redone, so it is idempotent
+A compaction that stops before its manifest is ignored and redone, so it is idempotent
 like the batches.  Folders whose rows a later chunk holds are no longer read; they can
 be deleted while the stream is stopped.
 
-The driver keeps only the list of chunks and the ids of batches committed after them,
-so it opens exactly the folders it needs by path and never lists the whole history.
-
-A batch may meet copies of messages that an earlier batch already counted (the same
-coordinates delivered again).  Before writing, the batch's rows are anti-joined with
-the coordinates stored by earlier committed batches, restricted to the offset range
-the batch covers in each partition, so the lookup reads only the overlapping part of
-the index (Parquet min/max statistics skip the rest).  Replaying batch N ignores
-what N itself wrote before and overwrites it, so a retry never counts twice.
+A batch may meet copies of messages that an earlier batch already took.  The driver knows the
+next offset of every partition, so a batch that only moves forward needs no look-up.  Others are
+compared with the intervals of offsets taken before: one row per partition and gap, however many
+messages there were.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from typing import Any
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topup_pulse.config import COORDINATES
+from topup_pulse.operators import intervals
+from topup_pulse.streaming.manifests import Manifests
 
-SEEN_SCHEMA = T.StructType(
+INTERVAL_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
         T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
+        T.StructField("from_offset", T.LongType()),
+        T.StructField("until_offset", T.LongType()),
     ]
 )
-COMMIT_SCHEMA = T.StructType([T.StructField("rows", T.LongType())])
-CHUNK_SCHEMA = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("level", T.IntegerType())])
+RANGE_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), *INTERVAL_SCHEMA.fields, T.StructField("messages", T.LongType())])
 
 # Chunks of one level that are merged into one of the next.
 CHUNKS_PER_LEVEL = 10
 
+# Payloads with a day are stored in one folder for each of this many groups of days.
+DAY_GROUPS = 256
+
+
+def day_group(day: Column | str = "day") -> Column:
+    """The folder of a day's rows.  A day may be any text, so days are dealt into a fixed number of groups."""
+    return (F.crc32(F.coalesce(day, F.lit(""))) % DAY_GROUPS).cast("int")
+
 
 class BatchStore:
     """Idempotent per-batch storage for one stream, tied to that stream's checkpoint."""
@@ -59,9 +64,12 @@ class BatchStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Batches committed after the last compaction, and the level of each chunk by its last batch.
-        self.committed: set[int] = set()
+        # Manifests of the batches committed after the last compaction, the level of each chunk by its
+        # last batch, and the offset after the last message taken from each partition.
+        self.manifests: dict[int, dict] = {}
         self.levels: dict[int, int] = {}
+        self.ends: dict[tuple[str, int], int] = {}
+        self.compaction: dict = {}
 
     def path(self, name: str, batch_id: int | None = None) -> str:
         base = f"{self.root}/{name}"
@@ -69,24 +77,28 @@ class BatchStore:
 
     def initialise(self) -> None:
         """Load the chunks and the committed batches of an earlier run of the same stream, if any."""
-        self.levels, self.committed = {}, set()
-        marks = self._stored(self.path("compactions"), with_column(CHUNK_SCHEMA, "upto"))
-        if marks is not None:
-            last = marks.agg(F.max("upto")).first()[0]
-            self.levels = {r.chunk: r.level for r in marks.where(F.col("upto") == last).collect()}
-        commits = self._stored(self._commits(), with_batch_id(COMMIT_SCHEMA))
-        if commits is not None:
-            self.committed = {r.batch_id for r in commits.select("batch_id").collect()}
-
-    def _stored(self, path: str, schema: T.StructType) -> DataFrame | None:
-        """The table in ``path``, or None before anything was written there."""
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
-
-    def _commits(self) -> str:
-        return f"{self.path('commits')}/after={self.compacted_upto}"
+        self.levels, self.manifests, self.ends, self.compaction = {}, {}, {}, {}
+        compactions = Manifests(self.spark, self.path("compactions"))
+        if done := compactions.numbers():
+            last = self.compaction = compactions.read(done[-1])
+            self.levels = {int(chunk): level for chunk, level in last["levels"].items()}
+            self.ends = {(topic, partition): end for topic, partition, end in last["ends"]}
+        commits = self._commits()
+        for batch_id in commits.numbers():
+            self._take(batch_id, commits.read(batch_id))
+
+    def _commits(self) -> Manifests:
+        return Manifests(self.spark, f"{self.path('commits')}/after={self.compacted_upto}")
+
+    def _take(self, batch_id: int, manifest: dict) -> None:
+        self.manifests[batch_id] = manifest
+        for topic, partition, _, until, _ in manifest["ranges"]:
+            self.ends[topic, partition] = max(until, self.ends.get((topic, partition), until))
+
+    @property
+    def committed(self) -> set[int]:
+        """Batches committed after the last compaction."""
+        return set(self.manifests)
 
     @property
     def chunks(self) -> list[int]:
@@ -98,74 +110,69 @@ class BatchStore:
         return max(self.levels, default=-1)
 
     def is_committed(self, batch_id: int) -> bool:
-        return batch_id <= self.compacted_upto or batch_id in self.committed
+        return batch_id <= self.compacted_upto or batch_id in self.manifests
 
     def uncompacted(self) -> list[int]:
-        """Committed batches after the last compaction."""
-        return sorted(self.committed)
+        """Committed batches after the last compaction, in order."""
+        return sorted(self.manifests)
 
-    def _batches(self, name: str, schema: T.StructType, ids: list[int]) -> DataFrame:
-        if not ids:
-            return self.spark.createDataFrame([], with_batch_id(schema))
-        paths = [self.path(name, i) for i in ids]
-        return self.spark.read.schema(with_batch_id(schema)).option("basePath", self.path(name)).parquet(*paths)
+    def overlaps(self, ranges: list[Row]) -> bool:
+        """Whether a batch with these offsets may hold messages that earlier batches took."""
+        return any(r.from_offset < self.ends.get((r.topic, r.partition), r.from_offset) for r in ranges)
 
-    def _chunks(self, name: str, schema: T.StructType, chunks: list[int]) -> DataFrame:
-        paths = [f"{self.path(name)}_chunks/chunk={k}" for k in chunks]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def taken(self, ranges: list[Row]) -> DataFrame:
+        """The intervals of offsets that committed batches took, within ``ranges``."""
+        spans = self.spark.createDataFrame([(r.topic, r.partition, r.from_offset, r.until_offset) for r in ranges], INTERVAL_SCHEMA)
+        return intervals.merge_intervals(intervals.clip_intervals(self._taken(self.chunks), spans))
 
-    def fresh(self, rows: DataFrame, batch_id: int, span: list | None = None) -> DataFrame:
-        """``rows`` without copies: one per coordinates, and none counted by an earlier committed batch.
+    def _taken(self, chunks: list[int]) -> DataFrame:
+        """What the given chunks and all uncompacted batches took.
 
-        ``span`` holds the batch's ``(topic, partition, from_offset, until_offset)`` rows,
-        one per topic partition, like the offset ranges a Kafka consumer holds; it is
-        collected here when the caller has not already done so.
+        A range without gaps is an interval by itself; the others' are in the payload ``taken``.
         """
-        unique = rows.distinct()
-        if not self.levels and not self.committed - {batch_id}:
-            return unique
-        if span is None:
-            span = unique.groupBy("topic", "partition").agg(
-                F.min("offset").alias("from_offset"), (F.max("offset") + F.lit(1)).alias("until_offset")
-            ).collect()
-        if not span:
-            return unique
-        overlap = reduce(
-            lambda acc, r: acc
-            | ((F.col("topic") == F.lit(r.topic)) & (F.col("partition") == F.lit(r.partition))
-               & (F.col("offset") >= F.lit(r.from_offset)) & (F.col("offset") < F.lit(r.until_offset))),
-            span,
-            F.lit(False),
-        )
-        earlier = self._held("seen", SEEN_SCHEMA, [i for i in self.uncompacted() if i < batch_id], self.chunks).where(overlap)
-        return unique.join(earlier, list(COORDINATES), "left_anti")
-
-    def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id))
-
-    def write_seen(self, rows: DataFrame, batch_id: int) -> None:
-        self.write("seen", rows.select(*COORDINATES), batch_id)
-
-    def commit(self, batch_id: int, rows: int = 0) -> None:
-        """Mark batch ``batch_id`` complete; written after all its outputs."""
-        marker = self.spark.createDataFrame([(int(rows),)], COMMIT_SCHEMA)
-        marker.write.mode("overwrite").parquet(f"{self._commits()}/batch_id={batch_id}")
-        self.committed.add(int(batch_id))
+        whole = [tuple(r[:4]) for m in self.manifests.values() for r in m["ranges"] if r[3] - r[2] == r[4]]
+        return self._held("taken", INTERVAL_SCHEMA, chunks).unionByName(self.spark.createDataFrame(whole, INTERVAL_SCHEMA))
+
+    def write(self, name: str, df: DataFrame, batch_id: int, by: str | None = None) -> None:
+        """Write payload ``name`` of a batch, in one folder for each value of column ``by`` if that is given."""
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(by) if by else writer).parquet(self.path(name, batch_id))
+
+    def commit(self, batch_id: int, ranges: list[Row] = (), payloads: list[str] = (), **more) -> None:
+        """Mark batch ``batch_id`` complete, after all its outputs: what it wrote, and what it took."""
+        taken = [[r.topic, r.partition, r.from_offset, r.until_offset, r.messages] for r in ranges]
+        manifest = {"ranges": taken, "payloads": list(payloads), **more}
+        self._commits().write(batch_id, manifest)
+        self._take(int(batch_id), manifest)
+
+    def latest(self, name: str, default: Any = None) -> Any:
+        """What the last committed batch, or else the last compaction, kept under ``name`` in its manifest."""
+        last = self.manifests[max(self.manifests)] if self.manifests else self.compaction
+        return last.get(name, default)
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Payload ``name`` of all committed batches."""
-        return self._held(name, schema, self.uncompacted(), self.chunks)
-
-    def _held(self, name: str, schema: T.StructType, batches: list[int], chunks: list[int]) -> DataFrame:
-        rows = self._batches(name, schema, batches).select(*schema.fieldNames())
-        return self._chunks(name, schema, chunks).unionByName(rows) if chunks else rows
-
-    def compact(self, merges: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame]]]) -> None:
+        return self._held(name, schema, self.chunks)
+
+    def _held(self, name: str, schema: T.StructType, chunks: list[int]) -> DataFrame:
+        batches = [self.path(name, i) for i in self.uncompacted() if name in self.manifests[i]["payloads"]]
+        folders = [(self.path(name), batches), (f"{self.path(name)}_chunks", [f"{self.path(name)}_chunks/chunk={k}" for k in chunks])]
+        rows = [self.spark.read.schema(schema).option("basePath", base).parquet(*paths).select(*schema.fieldNames()) for base, paths in folders if paths]
+        if not rows:
+            return self.spark.createDataFrame([], schema)
+        return rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1])
+
+    def ranges(self) -> DataFrame:
+        """The offsets that each committed batch took from each partition."""
+        latest = [(i, *r) for i, m in self.manifests.items() for r in m["ranges"]]
+        return self._held("ranges", RANGE_SCHEMA, self.chunks).unionByName(self.spark.createDataFrame(latest, RANGE_SCHEMA))
+
+    def compact(self, merges: dict[str, tuple[T.StructType, Callable[[DataFrame], DataFrame], str | None]], **more) -> None:
         """Fold the committed batches since the last compaction, and full levels of chunks, into one chunk per payload.
 
-        ``merges`` maps a payload name to its schema and to the function that merges
-        rows of many batches (for example summing per-batch sums).  Coordinates of
-        ``seen`` are always compacted, sorted so that a range of offsets is in few files.
+        ``merges`` maps a payload name to its schema, to the function that merges rows of many
+        batches (for example summing per-batch sums), and to the column that has folders of its own.
+        Offsets taken are always compacted.  ``more`` is kept in the compaction's manifest.
         """
         batches = self.uncompacted()
         if not batches:
@@ -173,26 +180,14 @@ class BatchStore:
         upto, level, merged = batches[-1], 0, []
         while len(full := [k for k in self.chunks if self.levels[k] == level]) >= CHUNKS_PER_LEVEL - 1:
             merged, level = full + merged, level + 1
-        tables = {"seen": (SEEN_SCHEMA, _sorted_coordinates), **merges}
-        for name, (schema, merge) in tables.items():
-            rows = merge(self._held(name, schema, batches, merged))
-            rows.write.mode("overwrite").parquet(f"{self.path(name)}_chunks/chunk={upto}")
+        latest = self.spark.createDataFrame([(i, *r) for i, m in self.manifests.items() for r in m["ranges"]], RANGE_SCHEMA)
+        tables = {name: (merge(self._held(name, schema, merged)), by) for name, (schema, merge, by) in merges.items()}
+        tables["taken"] = intervals.merge_intervals(self._taken(merged)).coalesce(1), None
+        tables["ranges"] = self._held("ranges", RANGE_SCHEMA, merged).unionByName(latest), None
+        for name, (rows, by) in tables.items():
+            writer = rows.write.mode("overwrite")
+            (writer.partitionBy(by) if by else writer).parquet(f"{self.path(name)}_chunks/chunk={upto}")
         levels = {k: v for k, v in self.levels.items() if k not in merged} | {upto: level}
-        marker = self.spark.createDataFrame(list(levels.items()), CHUNK_SCHEMA).coalesce(1)
-        marker.write.mode("overwrite").parquet(f"{self.path('compactions')}/upto={upto}")
-        self.levels, self.committed = levels, set()
-
-
-def _sorted_coordinates(rows: DataFrame) -> DataFrame:
-    """Ranges of offsets, so that a busy partition is shared by many tasks."""
-    return rows.repartitionByRange(*COORDINATES).sortWithinPartitions(*COORDINATES)
-
-
-def with_column(schema: T.StructType, name: str) -> T.StructType:
-    """``schema`` with a trailing partition column of whole numbers."""
-    return T.StructType(list(schema.fields) + [T.StructField(name, T.LongType())])
-
-
-def with_batch_id(schema: T.StructType) -> T.StructType:
-    """``schema`` with a trailing ``batch_id`` partition column."""
-    return with_column(schema, "batch_id")
+        ends = [[*partition, end] for partition, end in self.ends.items()]
+        Manifests(self.spark, self.path("compactions")).write(upto, {"levels": levels, "ends": ends, **more})
+        self.levels, self.manifests, self.compaction = levels, {}, more
