@@ -16,6 +16,7 @@ JOBS = {
     "message_stream": streams.message_stream,
     "kpi_monitor_stream": streams.kpi_monitor_stream,
     "kpi_store_repair": jobs.kpi_store_repair,
+    "offsets_from_time": jobs.offsets_from_time,
     "monitor_handover": streams.monitor_handover,
 }
 

@@ -9,6 +9,8 @@ partition costs one partial row per task.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +86,19 @@ def commit_offsets(messages: DataFrame, ledger: DataFrame, group: str) -> DataFr
     return others.unionByName(mine)
 
 
+def offsets_from_time(messages: DataFrame, ledger: DataFrame, group: str, start: datetime) -> DataFrame:
+    """The whole ledger with ``group`` set to the first offset of each partition that arrived at or after ``start``.
+
+    A partition without such a message gets its end.  Rows of other groups, and of partitions
+    without messages, stay.  Offsets may move back, which makes the job read those messages again.
+    """
+    arrived = F.when(F.col("log_time") >= F.lit(start), F.col("offset"))
+    found = messages.groupBy("topic", "partition").agg(F.coalesce(F.min(arrived), F.max("offset") + 1).alias("until_offset"))
+    mine = found.select(F.lit(group).alias("group_id"), "topic", "partition", "until_offset")
+    kept = ledger.join(mine, ["group_id", "topic", "partition"], "left_anti").select(*mine.columns)
+    return kept.unionByName(mine)
+
+
 def consumer_lag(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per group in the ledger and partition with messages: committed and end offsets, pending messages.
 

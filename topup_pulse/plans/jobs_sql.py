@@ -76,3 +76,13 @@ SELECT DISTINCT topic, "partition", "offset", msg_key, value, log_time,
        strftime(timezone('UTC', log_time) + INTERVAL 8 HOUR, '%Y%m%d') AS arrival_day
 FROM notify_log
 """
+
+OFFSETS_FROM_TIME_SQL = """
+WITH found AS (
+  SELECT 'kpi-backfill' AS group_id, topic, "partition",
+         coalesce(min("offset") FILTER (log_time >= TIMESTAMPTZ '2026-05-14 16:00:00+00'), max("offset") + 1) AS until_offset
+  FROM notify_log GROUP BY topic, "partition"
+)
+SELECT * FROM found
+UNION ALL SELECT l.* FROM offset_ledger l ANTI JOIN found f USING (group_id, topic, "partition")
+"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topup_pulse.config import COORDINATES, DEFAULT_PREFIX, INGEST_GROUP, MONITOR_GROUP, TOP_N
-from topup_pulse.operators import ingest, kpis, offsets, parsing, quality, serving
+from topup_pulse.functions.times import local_day
+from topup_pulse.operators import ingest, kpis, offsets, parsing, quality, requests, serving
 from topup_pulse.sources.dimensions import (
     group_offsets as select_group_offsets,
     read_kpi_store,
@@ -289,3 +290,17 @@ def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_requests_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.distinct_requests_approx(_facts(spark, tables_dir, ("requestId",)))
+
+
+def regional_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = _facts(spark, tables_dir, ("requestId", "log_time"))
+    return requests.regional_settlement(facts, read_province_dim(spark, tables_dir))
+
+
+def region_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.region_outages(_facts(spark, tables_dir, ("requestId",)), read_province_dim(spark, tables_dir))
+
+
+def kpi_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = _facts(spark, tables_dir, ("log_time",))
+    return requests.kpi_revisions(facts.withColumn("arrival_day", local_day(F.col("log_time"))))

@@ -419,3 +419,40 @@ SELECT day, hour, total, success,
        CASE WHEN total <> 0 THEN CAST(success AS DOUBLE) / CAST(total AS DOUBLE) END AS success_rate
 FROM t
 """
+
+REGIONAL_SETTLEMENT_SQL = PRELUDE_SQL + """,
+notified AS (
+  SELECT f.*, coalesce(p.province, 'UNKNOWN') AS province,
+         row_number() OVER (PARTITION BY requestId ORDER BY log_time, topic, "partition", "offset") = 1 AS charged
+  FROM facts f LEFT JOIN province_map p ON f.province_code = p.province_code WHERE f.success = 1
+)
+SELECT day, province, count(*) FILTER (charged), coalesce(sum(money) FILTER (charged), 0),
+       count(*) FILTER (NOT charged), coalesce(sum(money) FILTER (NOT charged), 0)
+FROM notified GROUP BY day, province
+"""
+
+REGION_OUTAGES_SQL = PRELUDE_SQL + """,
+requests AS (
+  SELECT coalesce(p.province, 'UNKNOWN') AS province, requestId, max(success) AS success
+  FROM facts f LEFT JOIN province_map p ON f.province_code = p.province_code GROUP BY ALL
+),
+numbered AS (
+  SELECT *, sum(success) OVER (PARTITION BY province ORDER BY requestId) AS run,
+         min(CASE WHEN success = 1 THEN requestId END)
+           OVER (PARTITION BY province ORDER BY requestId ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS recovery
+  FROM requests
+)
+SELECT province, min(requestId), max(requestId), count(*), min(recovery)
+FROM numbered WHERE success = 0 GROUP BY province, run HAVING count(*) >= 3
+"""
+
+KPI_REVISIONS_SQL = PRELUDE_SQL + """,
+arrived AS (
+  SELECT day, strftime(timezone('UTC', log_time) + INTERVAL 8 HOUR, '%Y%m%d') AS arrival_day,
+         sum(total) AS total, sum(success) AS success, sum(money) AS money
+  FROM facts GROUP BY ALL
+)
+SELECT a.day, a.arrival_day, sum(b.total), sum(b.success), sum(b.money),
+       sum(b.total) / (SELECT sum(total) FROM arrived c WHERE c.day = a.day)
+FROM arrived a JOIN arrived b ON a.day = b.day AND b.arrival_day <= a.arrival_day GROUP BY a.day, a.arrival_day
+"""

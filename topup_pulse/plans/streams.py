@@ -8,6 +8,9 @@ production the same sinks run with the default two-second trigger over
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from topup_pulse.config import DEFAULT_PREFIX, MONITOR_GROUP
 from topup_pulse.operators import offsets, serving
 from topup_pulse.plans.jobs import stored_rows
 from topup_pulse.session import run_dir
+from topup_pulse.sinks.recovery import finish_delivery, read_key_value
 from topup_pulse.sources.dimensions import read_kpi_store, read_offset_ledger, read_province_dim
 from topup_pulse.sources.messages import read_messages, read_table_message_stream
 from topup_pulse.streaming import kpi_stream
@@ -92,6 +96,33 @@ def start_monitor(
     return query, sink
 
 
+def take_over_monitor(
+    spark: SparkSession,
+    messages: DataFrame,
+    provinces: DataFrame,
+    root: str,
+    client_factory: Callable[[], Any],
+    group: str = MONITOR_GROUP,
+    prefix: str = DEFAULT_PREFIX,
+    trigger: dict | None = None,
+):
+    """Start a monitor that knows only the key-value store, and return ``(query, sink)``.
+
+    If the monitor before it stopped halfway through delivering a batch, that delivery is finished
+    first.  Then the store holds whole batches only, and its offsets say where to go on.
+    """
+    finish_delivery(spark, client_factory, group)
+    found = read_key_value(spark, client_factory, group, prefix)
+    ledger, store = as_tables(found, group)
+    return start_monitor(spark, messages, ledger, store, provinces, root, group, prefix, client_factory, trigger)
+
+
+def as_tables(published: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    """The offset ledger and the KPI store table that the rows of a key-value store stand for."""
+    store = published.select(F.col("key").alias("redis_key"), "kind", "field", F.col("value").cast("string").alias("value"))
+    return serving.ledger_of_published(published, group), store
+
+
 def run_monitor(
     spark: SparkSession,
     tables_dir: str,
@@ -107,8 +138,7 @@ def run_monitor(
     """
     ledger, store = read_offset_ledger(spark, tables_dir), read_kpi_store(spark, tables_dir)
     if published is not None:
-        ledger = serving.ledger_of_published(published, group)
-        store = published.select(F.col("key").alias("redis_key"), "kind", "field", F.col("value").cast("string").alias("value"))
+        ledger, store = as_tables(published, group)
     root = run_dir(spark, "kpi-monitor")
     query, sink = start_monitor(
         spark,
@@ -130,17 +160,22 @@ def kpi_monitor_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_monitor(spark, tables_dir).final_store()
 
 
+def first_pending(spark: SparkSession, tables_dir: str, group: str, share: float) -> DataFrame:
+    """A stream of about ``share`` of the offsets pending for ``group`` in each partition, the first ones."""
+    ledger = offsets.ledger_of_group(read_offset_ledger(spark, tables_dir), group)
+    pending = offsets.offset_ranges(offsets.pending_messages(read_messages(spark, tables_dir), ledger))
+    taken = F.floor((F.col("until_offset") - F.col("from_offset")) * F.lit(share))
+    stops = stored_offsets_snapshot(spark, pending.withColumn("next_offset", F.col("from_offset") + taken))
+    return offsets.committed_messages(read_table_message_stream(spark, tables_dir), stops)
+
+
 def monitor_handover(spark: SparkSession, tables_dir: str, group: str = MONITOR_GROUP, share: float = 0.5) -> DataFrame:
     """The key-value store after one monitor took over from another in the middle of the topic.
 
     The first monitor consumes about ``share`` of each partition's pending offsets, publishes
     the KPIs and its next offsets and ends.  The second knows only what was published and consumes the rest.
     """
-    ledger = offsets.ledger_of_group(read_offset_ledger(spark, tables_dir), group)
-    pending = offsets.offset_ranges(offsets.pending_messages(read_messages(spark, tables_dir), ledger))
-    taken = F.floor((F.col("until_offset") - F.col("from_offset")) * F.lit(share))
-    stops = stored_offsets_snapshot(spark, pending.withColumn("next_offset", F.col("from_offset") + taken))
-    first_part = offsets.committed_messages(read_table_message_stream(spark, tables_dir), stops)
+    first_part = first_pending(spark, tables_dir, group, share)
     path = f"{run_dir(spark, 'monitor-handover')}/published"
     run_monitor(spark, tables_dir, group, messages=first_part).published().write.parquet(path)
     return run_monitor(spark, tables_dir, group, published=spark.read.parquet(path)).published()
