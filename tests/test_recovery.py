@@ -2,16 +2,20 @@
 
 import os
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from topup_pulse.operators import parsing
 from topup_pulse.plans import jobs
-from topup_pulse.plans.streams import kpi_stream_job, message_stream, monitor_handover, start_monitor
+from topup_pulse.plans.streams import kpi_stream_job, message_stream, monitor_handover, start_monitor, take_over_monitor
+from topup_pulse.sinks.kv_store import write_key_value
+from topup_pulse.sinks.recovery import read_key_value
 from topup_pulse.sources.dimensions import read_kpi_store
 from topup_pulse.streaming import ingest_stream
 from compare import rows_of_spark
+from kv_client import FileClient
 from messages import GOLDEN, TOPIC, messages_df, provinces_df, recharge
 
 STORE = "redis_key string, kind string, field string, value string"
@@ -89,6 +93,23 @@ def test_handover_may_fall_anywhere(spark, tables, share):
     assert [tuple(r) for r in rows.where("key like '%-kpi-monitor'").collect()] == [("hash", f"{TOPIC}-kpi-monitor", "0", 10)]
 
 
+@pytest.mark.parametrize("refuse", ["kpi:20181013", f"{TOPIC}-*"])
+def test_the_next_monitor_finishes_a_delivery_cut_short(spark, tables, refuse):
+    """The crash comes between two KPI values, or after them and before the offsets."""
+    client = partial(FileClient, f"{tables}/store.sqlite")
+    stored = jobs.stored_rows(read_kpi_store(spark, tables))
+    write_key_value(stored, client)
+    with pytest.raises(Exception, match="made-up crash"):
+        _monitor(spark, tables, f"{tables}/first", client_factory=partial(client, refuse=refuse))
+    assert read_key_value(spark, client, "kpi-monitor").where("key like 'kpi:20181012%'").count() > 1
+    for attempt in range(2):
+        stream = spark.readStream.schema(messages_df(spark, []).schema).parquet(f"{tables}/notify_log.parquet")
+        query, _ = take_over_monitor(spark, stream, provinces_df(spark), f"{tables}/next-{attempt}", client, trigger={"availableNow": True})
+        query.awaitTermination()
+        found = read_key_value(spark, client, "kpi-monitor")
+        assert rows_of_spark(found) == rows_of_spark(_monitor(spark, tables, f"{tables}/whole-{attempt}").published())
+
+
 def test_repair_counts_committed_messages_again(spark, tables):
     # Six messages are committed; the stored day holds 100 orders and a region that no message names.
     spark.createDataFrame([("kpi-monitor", TOPIC, 0, 6)], LEDGER).write.mode("append").parquet(f"{tables}/offset_ledger.parquet")
@@ -168,6 +189,7 @@ def test_a_day_may_hold_any_text(spark, tables):
         (f"{GOLDEN[0]},{GOLDEN[0]}", False),
         (GOLDEN[0] + "]", False),
         ("{'serviceName':'reChargeNotifyReq'}", False),
+        (GOLDEN[0] + ',{"_end":"1"}]', False),
         ("[]", False),
         ("1", False),
         ("null", False),
