@@ -83,7 +83,7 @@ def test_gaps_stay_open_for_late_offsets(spark, work):
     assert sorted(r.offset for r in sink.messages().collect()) == list(range(12))
     assert sorted((r.batch, r.messages) for r in sink.store.ranges().collect()) == [(0, 4), (1, 1), (2, 2), (3, 5)]
     chunk = spark.read.parquet(f"{sink.store.path('taken')}_chunks/chunk=3")
-    assert sorted((r.from_offset, r.until_offset) for r in chunk.collect()) == [(2, 5), (7, 12)]
+    assert sorted((r.from_offset, r.until_offset) for r in chunk.collect()) == [(2, 5), (7, 9), (10, 12)]
 
 
 def test_a_reader_of_one_day_skips_the_files_of_others(spark, work):
