@@ -1,6 +1,7 @@
 """Surrogates, archives, mixing and vector search on small made-up rows."""
 
 import hashlib
+import random
 import re
 import tempfile
 
@@ -78,6 +79,49 @@ def test_common_key_formats_are_replaced(spark):
     assert out[0].text.startswith("Use AKIA") and out[1].text.startswith("Use ghp_")
 
 
+def _replaced(spark, texts):
+    rows = pii.replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key")
+    return [r.text for r in rows.orderBy("doc_id").collect()]
+
+
+def test_nothing_but_personal_data_changes(spark):
+    """Random texts of made-up fragments: what stands between the data found is kept to the letter."""
+    draw = random.Random(3)
+    begin, end = "-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----"
+    private = ["Anna Keller", "Peter Novak", "ann@site.org", "+49 30 5551234", "10.20.30.40", "AKIA" + "ABCDEFGH12345678", "0" * 31 + "a1"]
+    plain = [" wrote this. ", begin, end, " ask the administrator for it, and wait until they answer ", "\n", " 12 ", " @ ", "$1 \\1 ", "über ", " sk- ", " password= "]
+    texts = [f"Anna Keller wrote this first. {begin} ask the administrator for the key that was sent {end} and this sentence comes last."]
+    texts += ["".join(draw.choice(private if draw.random() < 0.3 else plain) for _ in range(draw.randint(1, 12))) for _ in range(200)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    pieces = docs.select("text", pii.personal_data(F.col("text")).alias("found"), pii.between_personal_data(F.col("text")).alias("between")).collect()
+    for row in pieces:
+        assert "".join(a + b for a, b in zip(row.between, [*row.found, ""], strict=True)) == row.text
+    new = _replaced(spark, texts)
+    assert new[0].endswith(" and this sentence comes last.") and "Keller" not in new[0]
+    for row, text in zip(pieces, new):
+        at = 0
+        for piece in row.between:
+            # Later mentions of a person are replaced between the data.
+            if not re.search("Anna|Keller|Peter|Novak", piece):
+                at = text.index(piece, at) + len(piece)
+
+
+def test_numbers_keep_country_form_and_check_digits(spark):
+    """All numbers are made up or published examples."""
+    made_up = ["743-555-3824", "030 5551234", "+49 30 5551234", "+1 743 555 3824", "2001:db8:85a3:8d3:1319:8a2e:370:7348", "2001:db8::ff00:42", "4111 1111 1111 1111", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"]
+    new = [text.removeprefix("It is ").removesuffix(", he said.") for text in _replaced(spark, [f"It is {value}, he said." for value in made_up])]
+    for old, value in zip(made_up, new):
+        assert value != old and len(value) == len(old) and re.sub(r"\w", "x", value) == re.sub(r"\w", "x", old)
+    assert new[1][0] == "0" and new[2].startswith("+49 ") and new[3].startswith("+1 ")
+    digits = [int(d) for d in new[6].replace(" ", "")][::-1]
+    assert (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    for iban in (value.replace(" ", "") for value in new[7:]):
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    assert new[7][:2] == "DE" and new[8][:2] == "GB"
+    clean = ["Call std::abs or add::bad at 12:30:45 on 2024-05-06, page 030, version 1.2.3.", "ISBN 978-3-16-148410-0 costs 030 12 EUR"]
+    assert _replaced(spark, clean) == clean
+
+
 def test_crowded_values_stay_distinct(spark):
     values = spark.range(900).select(F.lit("number").alias("kind"), F.format_string("%013d", F.col("id")).alias("value"))
     short = spark.range(200).select(F.lit("email").alias("kind"), F.concat(F.chr(F.lit(97) + F.col("id") % 20), F.lit("@m"), F.col("id").cast("string"), F.lit(".org")).alias("value"))

@@ -16,6 +16,8 @@ Everything here is SQL functions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +60,11 @@ _SECRETS = (
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": "|".join(_SECRETS),
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "iban": r"(?<![\p{L}\p{N}])(?=(?:[A-Z ]*\d){12})[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![\p{L}\p{N}])",
+    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+    r"|(?<![\p{L}\p{N}:])(?=[a-fA-F:]*+\d)(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){1,5}::(?:[0-9a-fA-F]{1,4}(?::[0-9a-fA-F]{1,4}){0,4})?)(?![\p{L}\p{N}:])",
+    "phone": r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\p{L}\p{N}])\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    r"|(?<![\p{L}\p{N}.,/+-])(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|0\d{2,4}[ /-]\d{5,8})(?![\p{L}\p{N}-])",
     "number": r"(?<![\p{L}\p{N}.])(?:\d{4}[ -]){3}\d{1,7}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}.])\d{13,19}(?![\p{L}\p{N}])|(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "name": _NAME,
 }
@@ -71,16 +76,25 @@ _CUT = "\ue000cut-7d1f0c52b94e4a86a3e85b60c9f2d714\ue000"
 ROUNDS = 8
 
 
-def personal_data(text: Column) -> Column:
-    """All personal data in a text, in order; empty for null.
+def _searched(text: Column, search: Callable[[Column], Column]) -> Column:
+    """``search`` with the pattern that fits a text.  Finding and cutting both choose it here, so they agree.
 
     All kinds but names hold a digit, an ``@`` or the start of a key, so that most texts need a search for names only.
     """
-    found = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    every = F.when(text.rlike(f"[0-9@]|{_KEY_START}"), found(_ANY)).otherwise(found(PATTERNS["name"]))
+    return F.when(text.rlike(f"[0-9@]|PRIVATE KEY-----|{_KEY_START}"), search(F.lit(_ANY))).otherwise(search(F.lit(PATTERNS["name"])))
+
+
+def personal_data(text: Column) -> Column:
+    """All personal data in a text, in order; empty for null."""
+    every = _searched(text, lambda pattern: F.regexp_extract_all(text, pattern, F.lit(0)))
     return F.coalesce(every, F.array().cast("array<string>"))
 
 
+def between_personal_data(text: Column) -> Column:
+    """What stands before, between and after the personal data of a text: one piece more than there are data."""
+    return F.split(_searched(text, lambda pattern: F.regexp_replace(text, pattern, F.lit(_CUT))), _CUT, -1)
+
+
 def _kind(value: Column) -> Column:
     # Some secrets are known by the text before them only, so a secret is what is nothing else.
     kind = F.lit("secret")
@@ -92,9 +106,9 @@ def _kind(value: Column) -> Column:
 
 def _canonical(kind: Column, value: Column) -> Column:
     """What two spellings of the same data share: the digits of a number, an address in lower case, a name in title case."""
-    digits = F.regexp_replace(value, r"\D", "")
-    lower = (kind == "email") | (kind == "secret") & value.rlike("^[0-9a-fA-F]+$")
-    return F.when(kind.isin("phone", "number"), digits).when(lower, F.lower(value)).when(kind == "name", F.initcap(value)).otherwise(value)
+    digits = F.regexp_replace(value, r"(?!^\+)\D", "")
+    lower = kind.isin("email", "ip") | (kind == "secret") & value.rlike("^[0-9a-fA-F]+$")
+    return F.when(kind.isin("phone", "number"), digits).when(kind == "iban", F.replace(value, F.lit(" "), F.lit(""))).when(lower, F.lower(value)).when(kind == "name", F.initcap(value)).otherwise(value)
 
 
 def _refill(shape: Column, drawn: Column, letters: str, digits: str) -> Column:
@@ -112,6 +126,25 @@ def _pick(options: list[str], drawn: Column, at: Column | int) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), number % len(options) + 1)
 
 
+def _card_check(body: Column) -> Column:
+    """The last digit of a card number whose other digits are ``body``."""
+    doubled = F.transform(F.split(F.reverse(body), ""), lambda d, i: F.coalesce(d.try_cast("int"), F.lit(0)) * (2 - i % 2))
+    total = F.aggregate(doubled, F.lit(0), lambda held, d: (held + d - F.when(d > 9, 9).otherwise(0)).cast("int"))
+    return ((10 - total % 10) % 10).cast("string")
+
+
+def _iban_check(country: Column, account: Column) -> Column:
+    """The two check digits of an IBAN."""
+    places = F.split(F.concat(account, country, F.lit("00")), "")
+    value = lambda c: F.coalesce(F.conv(c, 36, 10).try_cast("int"), F.lit(0))
+    rest = F.aggregate(places, F.lit(0), lambda held, c: ((held * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97).cast("int"))
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
+#: What a phone number keeps: its country code, or the first digit of a national number.
+_DIALLED = r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\d)"
+
+
 def _surrogate(kind: Column, value: Column, drawn: Column, attempt: int) -> Column:
     """A value of the same kind and form, in canonical spelling; later attempts draw from a larger space where the form allows it."""
     digits = "0123456789012345"
@@ -122,15 +155,21 @@ def _surrogate(kind: Column, value: Column, drawn: Column, attempt: int) -> Colu
     names = F.lit(None).cast("string")
     first = F.regexp_extract(value, r"^\p{L}+", 0)
     start = F.regexp_extract(value, f"^{_KEY_START}", 0)
+    dialled = F.regexp_extract(value, _DIALLED, 0)
+    all_but_last = lambda number: F.substring(number, F.lit(1), F.length(value) - 1)
+    country, account = F.substring(value, 1, 2), F.upper(F.substring(filled, F.lit(5), F.length(value)))
     for (script, gender), given in GIVEN_NAMES.items():
         family = F.concat(*(_pick(SYLLABLES[script], drawn, 5 + 4 * i) for i in range(3 + attempt)), F.lit(_FAMILY_END[script, gender]))
         names = F.when(first.isin(KNOWN_NAMES[script, gender]), F.concat_ws(" ", _pick(given, drawn, 1), F.initcap(family))).otherwise(names)
     return (
         F.when(kind == "email", F.concat(F.regexp_replace(filled, "@.*$", ""), more, domain))
         .when(kind == "secret", F.concat(start, _refill(F.substring(value, F.length(start) + 1, F.length(value)), drawn, "abcdefabcdefabcd", digits)))
+        .when((kind == "ip") & value.contains(":"), _refill(value, drawn, "abcdefabcdefabcd", "1234567891234567"))
         .when(kind == "ip", octets)
-        .when(kind == "phone", F.concat(F.substring(value, 1, 1), F.substring(filled, F.lit(2), F.length(value))))
+        .when(kind == "phone", F.concat(dialled, F.substring(filled, F.length(dialled) + 1, F.length(value))))
+        .when((kind == "number") & (_card_check(all_but_last(value)) == F.right(value, F.lit(1))), F.concat(all_but_last(filled), _card_check(all_but_last(filled))))
         .when(kind == "number", filled)
+        .when(kind == "iban", F.concat(country, _iban_check(country, account), account))
         .otherwise(names)
     )
 
@@ -162,9 +201,11 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
 
 def _as_written(kind: Column, value: Column, surrogate: Column) -> Column:
     """A surrogate in the layout and case of the value that it replaces."""
-    digits = F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike(r"^\d$"), F.substring(surrogate, F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c))
+    put = F.replace(surrogate, F.lit("+"), F.lit(""))
+    so_far = lambda i: F.length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), "[^0-9A-Z]", ""))
+    digits = F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike("^[0-9A-Z]$"), F.substring(put, so_far(i), F.lit(1))).otherwise(c))
     shouted = (value == F.upper(value)) & (value != F.lower(value))
-    laid_out = kind.isin("phone", "number") & ~surrogate.startswith("[")
+    laid_out = kind.isin("phone", "number", "iban") & ~surrogate.startswith("[")
     return F.when(laid_out, F.array_join(digits, "")).when(kind.isin("email", "secret", "name") & shouted, F.upper(surrogate)).otherwise(surrogate)
 
 
@@ -206,7 +247,7 @@ def replace_personal_data(documents: DataFrame, key: str, output: str = "replace
     clean = searched.where(F.size("__found") == 0).drop("__found").withColumn(output, F.lit(0))
     private = searched.where(F.size("__found") > 0).join(lists, F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (F.col("__found") == F.col("__old")))
     again = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("__parts.old", "|"), F.lit(r")(?=s?(?![\p{L}\p{N}]))"))
-    private = private.withColumns({"__between": F.split(F.regexp_replace("text", F.lit(_ANY), F.lit(_CUT)), _CUT, -1), "__again": F.when(F.size("__parts") > 0, again)})
+    private = private.withColumns({"__between": between_personal_data(F.col("text")), "__again": F.when(F.size("__parts") > 0, again)})
     renamed = lambda old: F.element_at("__parts.new", F.array_position("__parts.old", old).cast("int"))
     later = lambda text: _fill_between(text, F.col("__again"), F.transform(F.regexp_extract_all(text, F.col("__again"), F.lit(0)), renamed))
     between = F.when(F.col("__again").isNull(), F.col("__between")).otherwise(F.transform("__between", later))
