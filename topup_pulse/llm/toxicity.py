@@ -24,6 +24,10 @@ from topup_pulse.llm.texts import text_bytes, text_slices
 BLOCK = 4096
 #: Tasks that count n-grams of the (bounded) training rows.
 COUNT_TASKS = 16
+#: Training rows that one task fits.
+SHARE_ROWS = 2500
+#: First step width of the optimiser.
+RATE = 0.02
 
 
 @dataclass(frozen=True)
@@ -60,13 +64,36 @@ def log_ratios(clean: np.ndarray, toxic: np.ndarray, totals: np.ndarray) -> tupl
     return ratio, ratio / np.sqrt(1.0 / (toxic + 1.0) + 1.0 / (clean + 1.0))
 
 
-def fit(labelled: DataFrame, *, features: int = 4000, least_z: float = 3.0, l2: float = 1e-3) -> ToxicityModel:
+def fit_share(texts: list[bytes], label: np.ndarray, place: np.ndarray, ratio: np.ndarray, bias: float, l2: float) -> np.ndarray:
+    """Logistic regression over the scaled n-grams of some texts: a weight for each feature, and the intercept.
+
+    ``place`` maps an n-gram to its feature or to -1, and ``ratio`` scales the features.
+    """
+    found, ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+    for group in text_slices(texts):
+        text, feature = ngrams.chosen_features(group, place)
+        ends.append(ends[-1][-1] + np.searchsorted(text, np.arange(1, len(group) + 1)))
+        found.append(feature.astype(np.int32))
+    column, ends = np.concatenate(found), np.concatenate(ends)
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends))
+    value = ratio[column]
+
+    def gradient(at: np.ndarray) -> np.ndarray:
+        error = sigmoid(at[-1] + np.bincount(row, value * at[column], minlength=len(label))) - label
+        slopes = np.bincount(column, value * error[row], minlength=len(ratio)) / len(label)
+        return np.append(slopes + l2 * at[:-1], error.mean())
+
+    return minimise(gradient, np.append(np.zeros(len(ratio)), bias), steps=150, rate=RATE)
+
+
+def fit(labelled: DataFrame, *, least_z: float = 3.0, l2: float = 1e-3) -> ToxicityModel:
     """Fit the classifier on ``labelled``, a bounded sample with ``text`` and ``label`` (1: toxic).
 
-    N-grams are counted in tasks.  Those whose log-count ratio is ``least_z`` standard errors or
-    more from zero are ranked by that certainty times the ratio, and the first ``features`` enter
-    the regression: certainty alone would prefer n-grams that nearly every text holds.  With no rows, or rows of one label only, the
-    model gives every text the smoothed share of toxic rows.  A null text counts as empty.
+    N-grams are counted in tasks.  All those whose log-count ratio is ``least_z`` standard errors or
+    more from zero are features.  The rows are dealt into shares of about ``SHARE_ROWS``; a task fits each share,
+    and the model is the mean of theirs, so that the driver never holds the rows' features.  With no
+    rows, or rows of one label only, the model gives every text the smoothed share of toxic rows.  A
+    null text counts as empty.
     """
     rows = stored(labelled.repartition(COUNT_TASKS), "toxicity-sample")
     by_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
@@ -79,43 +106,22 @@ def fit(labelled: DataFrame, *, features: int = 4000, least_z: float = 3.0, l2:
         clean, toxic = (sum(np.frombuffer(x, np.int32) for x in table[c].to_pylist()) for c in ("clean", "toxic"))
         ratio, z = log_ratios(clean, toxic, totals)
         at = np.flatnonzero(np.abs(z) >= least_z)
-        return pa.table({"feature": at + table["block"][0].as_py(), "ratio": ratio[at], "telling": np.abs(z[at] * ratio[at])})
+        return pa.table({"feature": at + table["block"][0].as_py(), "ratio": ratio[at]})
 
     counted = rows.mapInArrow(_block_counts, "block int, clean binary, toxic binary")
-    chosen = (
-        counted.groupBy("block")
-        .applyInArrow(surest, "feature long, ratio double, telling double")
-        .orderBy(F.desc("telling"), "feature")
-        .limit(features)
-        .toArrow()
-    )
+    chosen = counted.groupBy("block").applyInArrow(surest, "feature long, ratio double").orderBy("feature").toArrow()
     feature, ratio = chosen["feature"].to_numpy(), chosen["ratio"].to_numpy()
     place = np.full(1 << ngrams.BITS, -1, np.int32)
     place[feature] = np.arange(len(feature), dtype=np.int32)
 
-    def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for group in text_slices(text_bytes(batch["text"])):
-                text, found = ngrams.chosen_features(group, place)
-                offsets = np.searchsorted(text, np.arange(len(group) + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch["label"].slice(done, len(group)), lists], ["label", "found"])
-                done += len(group)
-
-    matrix = rows.mapInArrow(present, "label int, found array<int>").toArrow().combine_chunks()
-    label = matrix["label"].to_numpy().astype(np.float64)
-    found = matrix["found"].combine_chunks()
-    column = found.flatten().to_numpy()
-    row = np.repeat(np.arange(len(label)), np.diff(found.offsets.to_numpy()))
-    value = ratio[column]
-
-    def gradient(at: np.ndarray) -> np.ndarray:
-        error = sigmoid(at[-1] + np.bincount(row, value * at[column], minlength=len(label))) - label
-        slopes = np.bincount(column, value * error[row], minlength=len(feature)) / len(label)
-        return np.append(slopes + l2 * at[:-1], error.mean())
+    def fit_one(table: pa.Table) -> pa.Table:
+        at = fit_share(text_bytes(table["text"]), table["label"].to_numpy().astype(np.float64), place, ratio, bias, l2)
+        return pa.table({"at": np.arange(len(at)), "weight": at})
 
-    at = minimise(gradient, np.append(np.zeros(len(feature)), bias), steps=150, rate=0.05)
+    shares = max(1, round(totals.sum() / SHARE_ROWS))
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64("text"), F.lit(shares)))
+    fitted = dealt.groupBy("share").applyInArrow(fit_one, "at long, weight double").groupBy("at").agg(F.avg("weight").alias("weight"))
+    at = fitted.orderBy("at").toArrow()["weight"].to_numpy()
     return ToxicityModel(feature, at[:-1] * ratio, float(at[-1]))
 
 
