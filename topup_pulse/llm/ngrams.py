@@ -11,6 +11,9 @@ ORDERS = (3, 4, 5)
 #: An n-gram is one of ``2 ** BITS`` features.
 BITS = 20
 
+#: Characters that are hashed at once.
+PIECE = 1 << 18
+
 _STEP = np.uint32(2654435761)
 _MIX = np.uint32(2246822519)
 
@@ -34,23 +37,6 @@ def hashed_ngrams(points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield order, mixed >> np.uint32(32 - BITS)
 
 
-def chosen_features(texts: list[bytes], position: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (text, chosen feature) pairs of ``texts``.
-
-    ``position`` maps every feature to its place among the chosen ones, or to -1.
-    """
-    points, ends = code_points(texts)
-    pairs = [np.empty(0, np.int64)]
-    for order, features in hashed_ngrams(points):
-        place = position[features]
-        at = np.flatnonzero(place >= 0)
-        text = np.searchsorted(ends, at, side="right")
-        inside = at + order <= ends[text]
-        pairs.append((text[inside] << BITS) | place[at[inside]])
-    pairs = np.unique(np.concatenate(pairs))
-    return pairs >> BITS, pairs & ((1 << BITS) - 1)
-
-
 def count_texts_with(texts: list[bytes], labels: np.ndarray) -> np.ndarray:
     """For label 0 and label 1, the number of texts that hold each feature."""
     counts = np.zeros((2, 1 << BITS), np.int32)
@@ -64,3 +50,31 @@ def count_texts_with(texts: list[bytes], labels: np.ndarray) -> np.ndarray:
             mark[features] = order
             counts[label, features[mark[features] == order]] += 1
     return counts
+
+
+class Presence:
+    """Finds the distinct chosen features of one text after another; long texts are read in pieces."""
+
+    def __init__(self, position: np.ndarray, features: int):
+        """``position`` maps every feature to its place among the ``features`` chosen ones, or to -1."""
+        self._position = position
+        self._seen = np.zeros(features, bool)
+        self._last = np.empty(features, np.int32)
+
+    def of(self, text: bytes) -> np.ndarray:
+        """The places of the features that ``text`` holds, each once, in no order."""
+        characters = text.decode("utf-8", "replace")
+        found = [np.empty(0, np.int32)]
+        for start in range(0, len(characters), PIECE):
+            piece = characters[start : start + PIECE + max(ORDERS) - 1].lower()
+            for _, features in hashed_ngrams(np.frombuffer(piece.encode("utf-32-le"), np.uint32)):
+                place = self._position[features]
+                place = place[place >= 0]
+                place = place[~self._seen[place]]
+                order = np.arange(len(place), dtype=np.int32)
+                self._last[place] = order
+                found.append(place[self._last[place] == order])
+                self._seen[found[-1]] = True
+        places = np.concatenate(found)
+        self._seen[places] = False
+        return places

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from topup_pulse.llm import ngrams
 from topup_pulse.llm.optimise import minimise, sigmoid
 from topup_pulse.llm.samples import stored
-from topup_pulse.llm.texts import text_bytes, text_slices
+from topup_pulse.llm.texts import text_bytes
 
 #: Features are counted and added up in blocks of this many.
 BLOCK = 4096
@@ -26,8 +26,8 @@ BLOCK = 4096
 COUNT_TASKS = 16
 #: Training rows that one task fits.
 SHARE_ROWS = 2500
-#: First step width of the optimiser.
-RATE = 0.02
+#: Steps of the optimiser, and the width of the first.
+STEPS, RATE = 100, 0.06
 
 
 @dataclass(frozen=True)
@@ -42,11 +42,8 @@ class ToxicityModel:
         """The probability that each text is toxic; a text without known n-grams gets the intercept's."""
         place = np.full(1 << ngrams.BITS, -1, np.int32)
         place[self.features] = np.arange(len(self.features), dtype=np.int32)
-        parts = [np.empty(0)]
-        for group in text_slices(texts):
-            text, feature = ngrams.chosen_features(group, place)
-            parts.append(np.bincount(text, self.weights[feature], minlength=len(group)))
-        return sigmoid(self.bias + np.concatenate(parts))
+        present = ngrams.Presence(place, len(self.features))
+        return sigmoid(self.bias + np.array([self.weights[present.of(text)].sum() for text in texts]))
 
 
 def _block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,21 +66,21 @@ def fit_share(texts: list[bytes], label: np.ndarray, place: np.ndarray, ratio: n
 
     ``place`` maps an n-gram to its feature or to -1, and ``ratio`` scales the features.
     """
-    found, ends = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-    for group in text_slices(texts):
-        text, feature = ngrams.chosen_features(group, place)
-        ends.append(ends[-1][-1] + np.searchsorted(text, np.arange(1, len(group) + 1)))
-        found.append(feature.astype(np.int32))
-    column, ends = np.concatenate(found), np.concatenate(ends)
-    row = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(ends))
-    value = ratio[column]
+    present = ngrams.Presence(place, len(ratio))
+    found = [present.of(text) for text in texts]
+    column = np.concatenate(found)
+    lengths = np.array([len(f) for f in found])
+    # One more entry, of no weight, so that each text's sum may start anywhere up to the end.
+    padded, starts = np.append(column, len(ratio)), np.cumsum(lengths) - lengths
 
     def gradient(at: np.ndarray) -> np.ndarray:
-        error = sigmoid(at[-1] + np.bincount(row, value * at[column], minlength=len(label))) - label
-        slopes = np.bincount(column, value * error[row], minlength=len(ratio)) / len(label)
+        scaled = np.append(ratio * at[:-1], 0.0)
+        sums = np.where(lengths > 0, np.add.reduceat(scaled[padded], starts), 0.0)
+        error = sigmoid(at[-1] + sums) - label
+        slopes = ratio * np.bincount(column, np.repeat(error, lengths), minlength=len(ratio)) / len(label)
         return np.append(slopes + l2 * at[:-1], error.mean())
 
-    return minimise(gradient, np.append(np.zeros(len(ratio)), bias), steps=150, rate=RATE)
+    return minimise(gradient, np.append(np.zeros(len(ratio)), bias), steps=STEPS, rate=RATE)
 
 
 def fit(labelled: DataFrame, *, least_z: float = 3.0, l2: float = 1e-3) -> ToxicityModel:
