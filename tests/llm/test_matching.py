@@ -162,3 +162,20 @@ def test_the_longest_rule_decides(spark):
         0: ("example.org/es/", "block"), 1: ("org/", "allow"), 2: ("org/", "allow"), 3: ("com/de/", "block"),
         4: (None, "block"), 5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"),
     }
+
+
+def test_long_texts_of_matches_are_scanned_once(monkeypatch):
+    """A match at every word: places stay right over a whole long text."""
+    scanner = decontamination.Scanner([("one", b"the"), ("two", b"the the end")], 13)
+    found = scanner.scan(b"The, " * 200_000 + b"end")
+    assert (found["n_words"], found["items"]) == (200_001, ["one", "two"])
+    assert [(r["first"], r["last"], r["end"]) for r in found["runs"]] == [(0, 200_001, 1_000_003)]
+
+    notice = b"Licensed under the Apache License, Version 2.0. "
+    index = licenses.LicenseIndex(licenses.TEMPLATES, {w: 1.0 for _, t, _ in licenses.TEMPLATES for w in licenses.plain_words(t.encode())}, {"apache license": "apache"})
+    far = index.scan(b"word " * 40_000 + notice * 2_000)
+    assert [p["word"] for p in far["places"]] == [40_003 + 8 * n for n in range(2_000)]
+    monkeypatch.setattr(licenses, "STRETCH", 100)
+    assert index.scan(b"word " * 40_000 + notice * 2_000) == far
+    notice = far["notices"][0]
+    assert (notice["label"], notice["score"]) == ("apache", 1.0) and abs(notice["word"] - 40_000) <= licenses.SLACK

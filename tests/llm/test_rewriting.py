@@ -240,3 +240,15 @@ def test_small_tables_return_all_candidates(spark):
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     pairs = {(r.query_id, r.vec_id) for r in ann.search(vectors, vectors).collect()}
     assert pairs == {(a, b) for a in range(10) for b in range(10) if a != b}
+
+
+def test_equal_vectors_tie(spark):
+    """Copies of a vector have one score, so the smaller ids come first."""
+    draw = np.random.default_rng(9)
+    some = draw.standard_normal((40, 37))
+    rows = [(i, some[i % 40].tolist()) for i in range(1200)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = ann.search(vectors, vectors.where("vec_id < 40"), neighbours=20).collect()
+    for query in range(40):
+        mine = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
+        assert [i for _, i, _ in mine] == [query + 40 * n for n in range(1, 21)] and len({s for *_, s in mine}) == 1

@@ -144,7 +144,7 @@ def search(vectors: DataFrame, queries: DataFrame, *, neighbours: int = 20, bits
                 near = near[ids[near] != query_id]
                 if len(near) < neighbours:
                     near = np.flatnonzero(ids != query_id)
-                score = rows[0][near] @ query
+                near, score = _highest(rows[0], near, query, neighbours)
                 best = np.lexsort((ids[near], -score))[:neighbours]
                 found.append((np.full(len(best), query_id), ids[near][best], score[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
@@ -156,6 +156,19 @@ def search(vectors: DataFrame, queries: DataFrame, *, neighbours: int = 20, bits
     return nearest.withColumn("rank", rank).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
 
 
+def _highest(rows: np.ndarray, near: np.ndarray, query: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the rows ``near`` that may be among the ``most`` nearest, with their inner products.
+
+    A matrix product adds up equal rows in different orders.  It only chooses here; the scores are
+    summed in one order, so that equal vectors tie.
+    """
+    if len(near) > most:
+        rough = rows[near] @ query
+        doubt = 1e-12 * np.abs(rows[near]).max() * np.abs(query).sum()
+        near = near[rough >= np.partition(rough, -most)[-most] - doubt]
+    return near, (rows[near] * query).sum(1)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     numbers = F.col("embedding").cast("array<double>")
     fine = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) & F.exists(numbers, lambda x: x != 0)

@@ -52,7 +52,7 @@ class Scanner:
                     places.setdefault(f" {b' '.join(block).decode('latin-1')} ", (len(block), []))[1].append((item, at))
         built = ahocorasick.Automaton()
         for pattern, found in places.items():
-            built.add_word(pattern, (len(pattern), *found))
+            built.add_word(pattern, found)
         built.make_automaton()
         return built
 
@@ -63,8 +63,11 @@ class Scanner:
         spans: set[tuple[int, int]] = set()
         if words and len(self.automaton):
             joined = b" " + b" ".join(words) + b" "
-            for end, (size, length, places) in self.automaton.iter(joined.decode("latin-1")):
-                first = joined.count(b" ", 0, end - size + 1)
+            spaces = counted = 0
+            for end, (length, places) in self.automaton.iter(joined.decode("latin-1")):
+                # Matches come by their ends, so spaces are counted onward; a block has one more than words.
+                spaces, counted = spaces + joined.count(b" ", counted, end + 1), end + 1
+                first = spaces - length - 1
                 for item, at in places:
                     span = self._extend(words, first, self.words[item], at, length)
                     if span:

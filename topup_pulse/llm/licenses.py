@@ -9,6 +9,7 @@ template's mandatory phrase must stand there too.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -36,6 +37,8 @@ TEMPLATES = (
 )
 #: Rare words of a template in the index.
 ANCHORS = 5
+#: Words of a text whose votes are held at once.
+STRETCH = 1 << 14
 #: Words by which a notice may be shifted against its template.
 SLACK = 2
 _FOUND = "n_words long, places array<struct<word:long,label:string>>, notices array<struct<word:long,label:string,score:double>>"
@@ -62,35 +65,44 @@ class LicenseIndex:
         """All places of the fixed phrases, and the notices found through the index with their scores."""
         words = plain_words(text)
         joined = b" " + b" ".join(words) + b" "
-        places = [{"word": joined.count(b" ", 0, at), "label": label} for phrase, label in self.phrases for at in _places(joined, phrase)]
-        return {"n_words": len(words), "places": places, "notices": self._notices(words)}
+        places = [{"word": at, "label": label} for phrase, label in self.phrases for at in _word_places(joined, phrase)]
+        return {"n_words": len(words), "places": places, "notices": self._notices(words, joined)}
 
-    def _notices(self, words: list[bytes]) -> list[dict]:
+    def _votes(self, words: list[bytes], first: int, last: int) -> dict[tuple[int, int], set[bytes]]:
+        """The rare words between two places that agree on where a template would begin."""
         votes: dict[tuple[int, int], set[bytes]] = defaultdict(set)
-        for at, word in enumerate(words):
-            if word in self.postings:
-                for template, position in self.postings[word]:
-                    for shift in range(-SLACK, SLACK + 1):
-                        votes[template, at - position + shift].add(word)
+        for at in range(first, min(last, len(words))):
+            for template, position in self.postings.get(words[at], ()):
+                for shift in range(-SLACK, SLACK + 1):
+                    votes[template, at - position + shift].add(words[at])
+        return votes
+
+    def _notices(self, words: list[bytes], joined: bytes) -> list[dict]:
+        keys = {key: list(_word_places(joined, key)) for key in set(self.keys)}
         best: dict[str, tuple[float, int]] = {}
-        for (template, start), seen in votes.items():
-            length = len(self.words[template])
-            if 2 * len(seen) <= min(ANCHORS, length):
-                continue
-            there = words[max(0, start - SLACK) : start + length + SLACK]
-            if self.keys[template] in b" %b " % b" ".join(there):
-                wanted = Counter(self.words[template])
-                weigh = lambda counts: sum(n * self.rarity.get(w, 0.0) for w, n in counts.items())
-                score = weigh(wanted & Counter(there)) / (weigh(wanted) or 1.0)
-                label = self.labels[template]
-                best[label] = max(best.get(label, (0.0, 0)), (score, -max(0, start)))
+        reach = max(map(len, self.words), default=0) + 2 * SLACK
+        for part in range(0, len(words), STRETCH):
+            for (template, start), seen in self._votes(words, part, part + STRETCH + reach).items():
+                length, key = len(self.words[template]), self.keys[template]
+                if 2 * len(seen) <= min(ANCHORS, length):
+                    continue
+                low, high = max(0, start - SLACK), start + length + SLACK
+                at = bisect_left(keys[key], low)
+                if at < len(keys[key]) and keys[key][at] + key.count(b" ") - 1 <= high:
+                    wanted = Counter(self.words[template])
+                    weigh = lambda counts: sum(n * self.rarity.get(w, 0.0) for w, n in counts.items())
+                    score = weigh(wanted & Counter(words[low:high])) / (weigh(wanted) or 1.0)
+                    label = self.labels[template]
+                    best[label] = max(best.get(label, (0.0, 0)), (score, -max(0, start)))
         return [{"word": -start, "label": label, "score": min(1.0, score)} for label, (score, start) in sorted(best.items())]
 
 
-def _places(text: bytes, phrase: bytes) -> Iterator[int]:
-    at = text.find(phrase)
+def _word_places(text: bytes, phrase: bytes) -> Iterator[int]:
+    """The numbers of the words at which ``phrase`` stands; both have a space around each word."""
+    at, counted, word = text.find(phrase), 0, 0
     while at >= 0:
-        yield at
+        word, counted = word + text.count(b" ", counted, at), at
+        yield word
         at = text.find(phrase, at + 1)
 
 
