@@ -145,29 +145,42 @@ def _iban_check(country: Column, account: Column) -> Column:
 _DIALLED = r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|\d)"
 
 
-def _surrogate(kind: Column, value: Column, drawn: Column, attempt: int) -> Column:
-    """A value of the same kind and form, in canonical spelling; later attempts draw from a larger space where the form allows it."""
-    digits = "0123456789012345"
-    filled = _refill(value, drawn, "abcdefghiklmnopr", digits)
+def _with_draws(values: DataFrame) -> DataFrame:
+    """What several kinds of surrogates are made of, each computed once: values refilled from their draw, and checks."""
+    value, drawn = F.col("value"), F.col("drawn")
+    start = F.when(F.col("kind") == "secret", F.regexp_extract(value, f"^{_KEY_START}", 0)).otherwise("")
+    body = lambda number: F.substring(number, F.lit(1), F.length(value) - 1)
+    is_number = F.col("kind") == "number"
+    values = values.withColumns({"start": start, "filled": _refill(value, drawn, "abcdefghiklmnopr", "0123456789012345")})
+    rest = F.substring(value, F.length("start") + 1, F.length(value))
+    values = values.withColumn("hexed", F.when(F.col("kind").isin("secret", "ip"), _refill(rest, drawn, "abcdefabcdefabcd", "1234567890123456")))
+    checks = F.when(is_number, F.transform(F.array(body(value), body(F.col("filled"))), _card_check))
+    return values.withColumn("checks", checks)
+
+
+def _surrogate(attempt: int) -> Column:
+    """A value of the same kind and form, in canonical spelling; later attempts draw from a larger space where the form allows it.
+
+    It is made from the columns of :func:`_with_draws`.
+    """
+    kind, value, drawn, filled = (F.col(name) for name in ("kind", "value", "drawn", "filled"))
     more = F.substring(drawn, F.lit(100), F.lit(2 * attempt))
     domain = F.concat(F.lit("@example."), F.coalesce(F.nullif(F.regexp_extract(value, r"\.(com|net|org)$", 1), F.lit("")), F.lit("org")))
     octets = F.array_join(F.array(*(((F.conv(F.substring(drawn, i, 4), 16, 10).cast("int") % 254) + 1).cast("string") for i in (1, 5, 9, 13))), ".")
     names = F.lit(None).cast("string")
     first = F.regexp_extract(value, r"^\p{L}+", 0)
-    start = F.regexp_extract(value, f"^{_KEY_START}", 0)
     dialled = F.regexp_extract(value, _DIALLED, 0)
-    all_but_last = lambda number: F.substring(number, F.lit(1), F.length(value) - 1)
     country, account = F.substring(value, 1, 2), F.upper(F.substring(filled, F.lit(5), F.length(value)))
     for (script, gender), given in GIVEN_NAMES.items():
         family = F.concat(*(_pick(SYLLABLES[script], drawn, 5 + 4 * i) for i in range(3 + attempt)), F.lit(_FAMILY_END[script, gender]))
         names = F.when(first.isin(KNOWN_NAMES[script, gender]), F.concat_ws(" ", _pick(given, drawn, 1), F.initcap(family))).otherwise(names)
     return (
         F.when(kind == "email", F.concat(F.regexp_replace(filled, "@.*$", ""), more, domain))
-        .when(kind == "secret", F.concat(start, _refill(F.substring(value, F.length(start) + 1, F.length(value)), drawn, "abcdefabcdefabcd", digits)))
-        .when((kind == "ip") & value.contains(":"), _refill(value, drawn, "abcdefabcdefabcd", "1234567891234567"))
+        .when(kind == "secret", F.concat("start", "hexed"))
+        .when((kind == "ip") & value.contains(":"), F.col("hexed"))
         .when(kind == "ip", octets)
         .when(kind == "phone", F.concat(dialled, F.substring(filled, F.length(dialled) + 1, F.length(value))))
-        .when((kind == "number") & (_card_check(all_but_last(value)) == F.right(value, F.lit(1))), F.concat(all_but_last(filled), _card_check(all_but_last(filled))))
+        .when((kind == "number") & (F.col("checks")[0] == F.right(value, F.lit(1))), F.concat(F.substring(filled, F.lit(1), F.length(value) - 1), F.col("checks")[1]))
         .when(kind == "number", filled)
         .when(kind == "iban", F.concat(country, _iban_check(country, account), account))
         .otherwise(names)
@@ -185,7 +198,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
     for attempt in range(ROUNDS):
         digest = lambda salt: F.sha2(F.concat_ws("\x1f", F.lit(key), F.lit(f"{salt}{attempt}"), "kind", "value"), 256)
         drawn = waiting.withColumn("drawn", F.concat(digest("a"), digest("b")))
-        drawn = stored(drawn.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), F.col("drawn"), attempt)).drop("drawn"), "drawn-surrogates")
+        drawn = stored(_with_draws(drawn).select("kind", "value", _surrogate(attempt).alias("surrogate")), "drawn-surrogates")
         taken = values.select("kind", F.col("value").alias("surrogate"))
         if given is not None:
             taken = taken.unionAll(given.select("kind", "surrogate"))
