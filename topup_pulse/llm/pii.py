@@ -42,8 +42,9 @@ _GIVEN = any_of({form for names in KNOWN_NAMES.values() for name in names for fo
 _PARTICLES = "(?:(?:van|von|der|den|de|del|della|di|da|dos|das|do|du|la|las|los|le|ten|ter|zu|zum|zur|bin|ibn|al|el) )*+"
 _SURNAME = r"(?![IVX]++(?!\p{L}))(?:\p{Lu}['’])?+\p{Lu}\p{L}++(?:['’-]\p{Lu}\p{L}++)*+"
 _SECOND_SURNAME = r"(?: (?:y )?(?:\p{Lu}\p{Ll}*ez|García|Díaz|Ruiz|Moreno|Romero|Torres|Navarro|Ramos|Silva|Santos|Oliveira|Pereira|Costa|Ferreira)(?!\p{L}))?+"
-#: Groups: the given names, and the surname after initials or a patronymic.
-_NAME = rf"(?=\p{{Lu}})(?<!\p{{L}})({_GIVEN}(?:[ -]{_GIVEN})*)(?: \p{{Lu}}\.)*(?: \p{{Lu}}\p{{Ll}}+(?:вич|вна|чна|ьич))? ({_PARTICLES}{_SURNAME}{_SECOND_SURNAME})"
+#: Groups: the given names, and the surname after initials or a patronymic.  The list of given names is long and
+#: stands here once: plans repeat this pattern, and the driver keeps their text.
+_NAME = rf"(?=\p{{Lu}})(?<!\p{{L}})((?:(?:(?<!\p{{L}})|(?<=\p{{L}})[ -]){_GIVEN})+)(?: \p{{Lu}}\.)*(?: \p{{Lu}}\p{{Ll}}+(?:вич|вна|чна|ьич))? ({_PARTICLES}{_SURNAME}{_SECOND_SURNAME})"
 
 #: How keys of common services begin.
 _KEY_START = r"(?:A[KS]IA|AIza|(?:gh[opsru]|github_pat|npm|hf|[prs]k_live|[prs]k_test)_|glpat-|xox[abeoprs]-|sk-|eyJ)"
