@@ -2,6 +2,9 @@
 
 ``run(spark, tables_dir)`` applies the stages to the table ``documents``.  Each stage reads what the one
 before it wrote, so a lost executor or a restart never repeats an earlier stage.
+
+Stages take null and empty texts, repeated rows, further columns of any name and empty tables.  Of
+rows that are equal in id and text, one stays; null and empty texts are near copies of each other.
 """
 
 from __future__ import annotations
@@ -41,9 +44,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with personal data replaced by surrogates and their length in characters brought up to date."""
+    """All documents, with personal data replaced by surrogates and their length in characters, if they state it, brought up to date."""
     replaced = pii.replace_personal_data(docs, queries.SURROGATE_KEY, "__replaced")
-    return replaced.withColumn("n_chars", F.when(F.col("__replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        replaced = replaced.withColumn("n_chars", F.when(F.col("__replaced") > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return replaced.select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
