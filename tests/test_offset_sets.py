@@ -12,6 +12,7 @@ from topup_pulse.operators.membership import split_by_keys
 from topup_pulse.streaming import kpi_stream
 from topup_pulse.streaming.batch_store import BatchStore, day_group
 from topup_pulse.streaming.message_stream import MessageCopies
+from topup_pulse.streaming.monitor import stored_offsets_snapshot
 from compare import rows_of_spark
 from messages import TOPIC, messages_df, recharge
 
@@ -108,3 +109,13 @@ def test_offsets_set_to_a_time_may_move_back(spark):
     moved = offsets.offsets_from_time(messages, ledger, "g", start)
     assert sorted(map(tuple, moved.collect())) == [("g", "other", 0, 3), ("g", TOPIC, 0, 2), ("g", TOPIC, 1, 8), ("h", TOPIC, 0, 1)]
     assert rows_of_spark(offsets.offsets_from_time(messages, moved, "g", start)) == rows_of_spark(moved)
+
+
+def test_offsets_read_at_start_leave_messages_where_they_are(spark):
+    stored = stored_offsets_snapshot(spark, spark.range(1).selectExpr("'recharge-notify' AS topic", "0 AS partition", "3L AS next_offset"))
+    messages = messages_df(spark, [str(i) for i in range(5)])
+    for split, values in ((offsets.pending_messages, ["3", "4"]), (offsets.committed_messages, ["0", "1", "2"])):
+        found = split(messages, stored)
+        assert sorted(r.value for r in found.collect()) == values
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
