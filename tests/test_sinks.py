@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from topup_pulse.operators import offsets
 from topup_pulse.operators.ingest import ingest_rows
 from topup_pulse.plans import jobs
+from topup_pulse.sinks import transactional
 from topup_pulse.sinks.kv_store import apply_changes, write_key_value
 from topup_pulse.sinks.landing import land_messages
 from topup_pulse.sinks.transactional import SQLITE_LOG_SCHEMA, SQLITE_SCHEMA, _windows, copy_with_offsets
@@ -194,3 +195,22 @@ def test_landing_twice_gives_the_same_rows(spark, odd):
 def test_landing_checks_the_schema(spark):
     with pytest.raises(ValueError):
         land_messages(spark.createDataFrame([("x",)], "value string"), tempfile.mkdtemp(prefix="landing-test-"))
+
+
+def test_a_long_backlog_is_sorted_in_portions(spark, monkeypatch):
+    path, sizes = _database(), []
+    with sqlite3.connect(path) as con:
+        con.execute(SQLITE_LOG_SCHEMA.format(log="t_batches"))
+    monkeypatch.setattr(transactional, "PORTION_WINDOWS", 2)
+    copy = transactional.copy_with_offsets
+    monkeypatch.setattr(transactional, "copy_with_offsets", lambda rows, *more: (sizes.append(rows.count()), copy(rows, *more)))
+    batch = ingest_rows(messages_df(spark, [str(i) for i in range(25)]).unionByName(messages_df(spark, ["a", "b"], partition=1, start_offset=9)))
+    for _ in range(2):
+        transactional.copy_backlog(batch.repartition(5), partial(sqlite3.connect, path, timeout=60), "g", window_rows=4, log_table="t_batches")
+    assert sizes == [10, 8, 8, 1] * 2
+    inserted, stored = _rows(path)
+    assert [(r[1], r[2]) for r in inserted] == [(0, i) for i in range(25)] + [(1, 9), (1, 10)]
+    assert stored == [("recharge-notify", 0, 25, "g"), ("recharge-notify", 1, 11, "g")]
+    with sqlite3.connect(path) as con:
+        log = con.execute("SELECT part, batch_no, from_offset, messages FROM t_batches ORDER BY part, batch_no").fetchall()
+    assert log == [(0, i + 1, 4 * i, 4 if i < 6 else 1) for i in range(7)] + [(1, 1, 9, 2)]
