@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from topup_pulse.operators import copies, intervals, offsets
 from topup_pulse.operators.membership import split_by_keys
+from topup_pulse.operators.parsing import one_outcome, outcomes
 from topup_pulse.streaming import kpi_stream
 from topup_pulse.streaming.batch_store import BatchStore, day_group
 from topup_pulse.streaming.message_stream import MessageCopies
@@ -119,3 +120,12 @@ def test_offsets_read_at_start_leave_messages_where_they_are(spark):
         assert sorted(r.value for r in found.collect()) == values
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_reading_tasks_do_not_gather_outcomes_to_find_copies(spark):
+    messages = messages_df(spark, [recharge(), recharge(), "no json"])
+    once = one_outcome(outcomes(messages.unionByName(messages), reject_text=True))
+    # The plan is printed from its last step to its first.
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning") == 1 and plan.rindex("Aggregate") < plan.index("hashpartitioning")
+    assert sorted((r.offset, r.outcome) for r in once.collect()) == [(0, "fact"), (1, "fact"), (2, "malformed_json")]

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from topup_pulse.config import BATCH_INTERVAL_SECONDS, GRAIN, REJECT_REASONS
 from topup_pulse.operators import intervals, kpis
-from topup_pulse.operators.parsing import facts_of_outcomes, outcomes, rejects_of_outcomes
+from topup_pulse.operators.parsing import facts_of_outcomes, one_outcome, outcomes, rejects_of_outcomes
 from topup_pulse.session import run_together
 from topup_pulse.streaming.batch_store import BatchStore, day_group
 
@@ -79,7 +79,7 @@ class KpiDeltas:
             return
         # Narrow outcome rows, one per message: they give the facts, the consumed offsets and the
         # rejects, and hold the text of rejects only.
-        new = classified.distinct().persist(StorageLevel.MEMORY_AND_DISK)
+        new = one_outcome(classified).persist(StorageLevel.MEMORY_AND_DISK)
         held = [new]
         try:
             # One row per topic partition of the batch (a bounded set).
